@@ -14,12 +14,12 @@ def event_time(epoch_seconds: Column) -> Column:
 def utc_clock(epoch_seconds: Column) -> Column:
     """UTC clock time of epoch seconds as 'HH:mm:ss'."""
     s = F.pmod(epoch_seconds, F.lit(86400))
-    return F.format_string(
+    return F.when(epoch_seconds.isNotNull(), F.format_string(
         "%02d:%02d:%02d",
         (s / 3600).cast("int"),
         (F.pmod(s, F.lit(3600)) / 60).cast("int"),
         F.pmod(s, F.lit(60)).cast("int"),
-    )
+    ))
 
 
 def next_boundary(epoch_seconds: Column, seconds: int = 120) -> Column:
