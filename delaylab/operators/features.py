@@ -117,6 +117,32 @@ def sparse_parts(vector: Column) -> list[Column]:
     ]
 
 
+def sparse_encoding(indexed: DataFrame, categorical: list[str], numeric: list[str],
+                    sizes: list[int]) -> list[Column]:
+    """Size, non-zero slots and their values of each row's feature vector, computed from
+    the fitted indexer's output without building the vector.
+
+    Category ``c`` with index ``k`` sets slot ``offset(c) + k`` to 1.0 unless ``k`` is the
+    unseen-value index (``sizes[c]``); numeric column ``j`` sets its slot to the value
+    when it is not 0. Slots come out ascending because blocks are laid out in order.
+    """
+    entries, offset = [], 0
+    for c, size in zip(categorical, sizes):
+        idx = F.col(f"{c}__idx")
+        entries.append(F.struct(F.when(idx < size, (F.lit(offset) + idx).cast("int")).alias("i"),
+                                F.lit(1.0).alias("x")))
+        offset += size
+    for j, c in enumerate(numeric):
+        v = F.col(c).cast("double")
+        entries.append(F.struct(F.when(v != 0, F.lit(offset + j)).alias("i"), v.alias("x")))
+    kept = F.filter(F.array(*entries), lambda s: s["i"].isNotNull())
+    return [
+        F.lit(offset + len(numeric)).cast("int").alias("size"),
+        F.transform(kept, lambda s: s["i"]).alias("indices"),
+        F.transform(kept, lambda s: s["x"]).alias("values"),
+    ]
+
+
 def screen_correlations(df: DataFrame, label: Column, numeric: list[str], categorical: list[str],
                         min_abs: float = 0.01) -> DataFrame:
     """Pearson r between a 0/1 label and each numeric column and each category level.

@@ -136,8 +136,11 @@ def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cleaned row's sparse feature vector under the layout fitted on training rows."""
     split = labelled_split(spark, sf_dir)
     encoder = FE.fit_features(split.where(F.col("split") == "train"), MODEL_CATEGORICAL, MODEL_NUMERIC)
-    encoded = encoder.transform(split)
-    return encoded.select(*MODEL_CATEGORICAL, *MODEL_NUMERIC, *FE.sparse_parts(F.col("features")))
+    indexer = encoder.stages[0]
+    sizes = [len(labels) for labels in indexer.labelsArray]
+    indexed = indexer.transform(split)
+    return indexed.select(*MODEL_CATEGORICAL, *MODEL_NUMERIC,
+                          *FE.sparse_encoding(indexed, MODEL_CATEGORICAL, MODEL_NUMERIC, sizes))
 
 
 def index_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

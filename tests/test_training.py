@@ -57,6 +57,14 @@ def test_encoded_vectors_follow_layout(spark, small_dir):
                 assert v == 1.0 and str(r[col]) == value
 
 
+def test_sparse_encoding_equals_assembled_vectors(spark, small_dir):
+    split = P.labelled_split(spark, small_dir)
+    encoder = FE.fit_features(split.where("split = 'train'"), MODEL_CATEGORICAL, P.MODEL_NUMERIC)
+    full = encoder.transform(split).select(*FE.sparse_parts(F.col("features"))).collect()
+    fast = P.encode_features(spark, small_dir).select("size", "indices", "values").collect()
+    assert sorted(map(tuple, full)) == sorted(map(tuple, fast))
+
+
 def test_auc_example_and_metric_examples(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)], "s double, y int")
     assert ME.roc_auc_value(df, "y", "s") == pytest.approx(0.875)
