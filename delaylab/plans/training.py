@@ -46,31 +46,47 @@ def labelled_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @dataclass
 class Encoded:
-    """Encoders fitted on training rows, the slot layout and the encoded sides."""
+    """Encoders fitted on training rows and the encoded sides (persisted)."""
 
     encoder: PipelineModel
-    index: DataFrame
-    layout: DataFrame
+    train_rows: DataFrame
+    categorical: list[str]
+    numeric: list[str]
     train: DataFrame
     test: DataFrame
 
+    @property
+    def layout(self) -> DataFrame:
+        """The slot layout, computed only when a report needs it."""
+        index = FE.category_index(self.train_rows, self.categorical)
+        return FE.slot_layout(index, self.categorical, self.numeric)
+
     def release(self) -> None:
         self.train.unpersist()
         self.test.unpersist()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give iterative fits at least one partition per core.
+
+    Small inputs can arrive in fewer partitions than the cluster has cores; iterative
+    learners re-read their input many times, so one round-robin shuffle up front pays
+    for itself. Inputs already split wider are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def encode(split: DataFrame, categorical: list[str] = MODEL_CATEGORICAL,
            numeric: list[str] = MODEL_NUMERIC, keep: list[str] | None = None) -> Encoded:
     """Fit the encoders on the training side and encode both sides (persisted)."""
     train_rows = split.where(F.col("split") == "train")
     encoder = FE.fit_features(train_rows, categorical, numeric)
-    index = FE.category_index(train_rows, categorical)
-    layout = FE.slot_layout(index, categorical, numeric)
     keep = keep if keep is not None else FOUR_LABELS
-    encoded = encoder.transform(split).select("split", "features", *keep)
+    encoded = spread(encoder.transform(split).select("split", "features", *keep))
     train = encoded.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = encoded.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
-    return Encoded(encoder, index, layout, train, test)
+    return Encoded(encoder, train_rows, categorical, numeric, train, test)
 
 
 def split_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -302,7 +318,8 @@ def feature_importance(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFram
     """Slot importances of the arrival tree and boosted trees, ranked, top three flagged."""
     enc, models = _arrival_models(spark, sf_dir)
     try:
-        parts = [MO.feature_importance(m, enc.layout, k).select(F.lit(name).alias("model"), "*")
+        layout = enc.layout
+        parts = [MO.feature_importance(m, layout, k).select(F.lit(name).alias("model"), "*")
                  for name, m in models.items()]
         rows = [tuple(r) for p in parts for r in p.collect()]
     finally:
