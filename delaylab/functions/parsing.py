@@ -50,3 +50,42 @@ def type_fields(fields: Column, names: list[str], types: dict[str, str],
         else:
             out.append((blank_to_null(raw) if empty_strings_null else raw).alias(name))
     return out
+
+
+def cast_or_null(df, types: dict[str, str]):
+    """Cast the named columns to 'int' or 'float'; unreadable values become NULL.
+
+    Integers must be a sign and digits (after trimming spaces); floats accept any
+    decimal or exponent notation. Any other target type raises ``ValueError``.
+    """
+    out = {}
+    for name, target in types.items():
+        if target == "int":
+            out[name] = strict_int(F.col(name).cast("string"))
+        elif target == "float":
+            out[name] = F.trim(F.col(name).cast("string")).try_cast("double")
+        else:
+            raise ValueError(f"cannot cast {name} to {target!r}: only 'int' and 'float' are supported")
+    return df.withColumns(out)
+
+
+def conform(df, schema):
+    """Select, order and type the columns of ``schema`` from text columns of ``df``.
+
+    Integer columns read any decimal text truncated toward zero, other columns are
+    cast with ``try_cast``; a column the input lacks becomes NULL. Returns the
+    conformed table and the input columns the schema does not name.
+    """
+    have = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        src = have.get(field.name.lower())
+        if src is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif field.dataType.typeName() == "integer":
+            cols.append(lenient_int(F.col(src).cast("string")).alias(field.name))
+        else:
+            cols.append(F.col(src).try_cast(field.dataType).alias(field.name))
+    wanted = {f.name.lower() for f in schema.fields}
+    extra = [c for c in df.columns if c.lower() not in wanted]
+    return df.select(*cols), extra

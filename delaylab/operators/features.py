@@ -23,13 +23,19 @@ def split_key_hash(columns: list[str] = SPLIT_KEY_COLUMNS, salt: str = SPLIT_SAL
     return F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(100))
 
 
-def split_rows(df: DataFrame, train_percent: int = 80, columns: list[str] = SPLIT_KEY_COLUMNS,
-               salt: str = SPLIT_SALT) -> DataFrame:
+def split_rows(df: DataFrame, train_percent: int = 80, columns: list[str] | None = SPLIT_KEY_COLUMNS,
+               salt: str = SPLIT_SALT, seed: int = 2021) -> DataFrame:
     """Tag each row 'train' or 'test' by a keyed hash.
 
     The side depends only on the row's key columns, so it is the same under any
     partitioning, order or cluster size, and identical rows fall on the same side.
+    With ``columns=None`` a seeded random draw is used instead; that split is only
+    repeatable while the input's partitioning stays the same.
     """
+    if columns is None:
+        return df.withColumn(
+            "split", F.when(F.rand(seed) * 100 < train_percent, F.lit("train")).otherwise(F.lit("test"))
+        )
     return df.withColumn(
         "split", F.when(split_key_hash(columns, salt) < train_percent, F.lit("train")).otherwise(F.lit("test"))
     )

@@ -25,6 +25,11 @@ def slice_rows(df: DataFrame, where: dict[str, object], columns: list[str] | Non
     return out.select(*columns) if columns else out
 
 
+def filter_keys_since(df: DataFrame, key: str, values: list, time: str, start) -> DataFrame:
+    """Rows whose key is one of ``values`` and whose time is at or after ``start``."""
+    return df.where(F.col(key).isin(values) & (F.col(time) >= F.lit(start)))
+
+
 def enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            how: str = "inner") -> DataFrame:
     """Equi-join of facts to a dimension on ``fact_key = dim_key``, keeping both sides' columns.
