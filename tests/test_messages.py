@@ -17,7 +17,7 @@ from tests.oracle import assert_same
 WITH_SQL = [
     "unpack_keyed_messages", "unpack_flat_messages", "record_event_times",
     "message_decode_audit", "running_message_counts", "rolling_message_counts",
-    "message_arrival_gaps",
+    "message_arrival_gaps", "assign_message_batches",
 ]
 
 
@@ -31,6 +31,15 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(P, name)(spark, odd_dir), getattr(P, name.upper() + "_SQL"), odd_dir)
 
 
+def test_numbering_handles_null_keys_and_hot_keys(spark):
+    rows = [(None if i % 5 == 0 else 1, i % 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(7)
+    numbered = O.number_rows(df, ["k"], [F.col("v").asc_nulls_first()]).collect()
+    for key in (None, 1):
+        got = sorted((r.v, r.row_number) for r in numbered if r.k == key)
+        assert [n for _, n in got] == list(range(1, len(got) + 1))
+
+
 def _log(spark, values):
     rows = [(None, v.encode(), "flight-records", 0, i, None, 0) for i, v in enumerate(values)]
     return spark.createDataFrame(
