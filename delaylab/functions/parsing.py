@@ -26,7 +26,8 @@ def lenient_int(text: Column) -> Column:
     anything else, or a value outside int range, gives NULL.
     """
     number = F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
-    return F.when(F.abs(number) < F.lit(2147483648.0), number.cast("int"))
+    whole = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
+    return F.when(whole.between(-2147483648, 2147483647), whole.cast("int"))
 
 
 def blank_to_null(text: Column) -> Column:
