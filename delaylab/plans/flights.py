@@ -308,3 +308,39 @@ _SEASON_SQL = """CASE WHEN MONTH BETWEEN 3 AND 5 THEN 'Spring' WHEN MONTH BETWEE
 SEASON_BY_MONTH_SQL = f"""
 SELECT MONTH, {_SEASON_SQL} AS SEASON, count(*) AS row_count FROM flights GROUP BY MONTH
 """
+
+CAUSE_COLUMNS = ["AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY"]
+
+
+def delay_cause_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Late-arrival minutes per delay cause, airline and month, with each cause's share.
+
+    Causes are recorded only for flights that landed at least 15 minutes late. Each row
+    is expanded into one (cause, minutes) pair per recorded cause and one grouped
+    aggregate sums them; shares divide by the group's minutes over all causes.
+    """
+    flights = read_table(spark, sf_dir, "flights")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("cause"), F.col(c).alias("minutes")) for c in CAUSE_COLUMNS
+    ]))
+    long = flights.select("AIRLINE", "MONTH", pairs.alias("p")).select("AIRLINE", "MONTH", "p.*")
+    per_cause = long.where(F.col("minutes").isNotNull()).groupBy("AIRLINE", "MONTH", "cause").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("minutes").cast("long").alias("minutes")
+    )
+    from pyspark.sql import Window
+
+    group_total = F.sum("minutes").over(Window.partitionBy("AIRLINE", "MONTH"))
+    return per_cause.withColumn("share", F.try_divide(F.col("minutes"), group_total.cast("double")))
+
+
+DELAY_CAUSE_BREAKDOWN_SQL = """
+WITH long AS (""" + " UNION ALL ".join(
+    f"SELECT AIRLINE, MONTH, '{c}' AS cause, {c} AS minutes FROM flights WHERE {c} IS NOT NULL"
+    for c in CAUSE_COLUMNS
+) + """),
+g AS (SELECT AIRLINE, MONTH, cause, count(*) AS flights, sum(minutes)::BIGINT AS minutes
+      FROM long GROUP BY AIRLINE, MONTH, cause)
+SELECT *, CASE WHEN sum(minutes) OVER (PARTITION BY AIRLINE, MONTH) = 0 THEN NULL
+               ELSE minutes / (sum(minutes) OVER (PARTITION BY AIRLINE, MONTH))::DOUBLE END AS share
+FROM g
+"""

@@ -21,6 +21,7 @@ ORDERED = [
     ("aircraft_profile", True),
     ("aircraft_profile_completed", True),
     ("season_by_month", False),
+    ("delay_cause_breakdown", False),
 ]
 
 
