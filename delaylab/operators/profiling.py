@@ -73,7 +73,7 @@ def missing_summary(df: DataFrame, missing: str, value: str) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, columns: list[str], exact: bool = False,
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 1000) -> DataFrame:
     """Count, mean, sample stddev, min, quartiles and max of each column, in one pass.
 
     Exact quartiles are discrete (the smallest value with at least p of the values at
@@ -138,7 +138,7 @@ def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def suggest_bins(df: DataFrame, columns: list[str], exact: bool = False,
-                 accuracy: int = 10000) -> DataFrame:
+                 accuracy: int = 1000) -> DataFrame:
     """Freedman-Diaconis bin width ``2 * IQR * n^(-1/3)`` and bin count per column.
 
     Exact quartiles interpolate linearly between order statistics; approximate ones
