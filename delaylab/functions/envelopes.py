@@ -111,13 +111,15 @@ def unpack_flat(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     )
 
 
+def size_or_zero(arr: Column) -> Column:
+    """Array length, 0 for a NULL array (whatever the legacy size-of-NULL setting)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
 def key_counts(text: Column, keys: list[str]) -> list[Column]:
     """Per key, the length of its member array in a keyed envelope, else 0."""
     shape = F.from_json(text, KEYED_SHAPE, {"mode": "PERMISSIVE"})
-    return [
-        F.coalesce(F.size(F.try_element_at(shape, F.lit(k))), F.lit(0)).cast("long").alias(f"k{k}")
-        for k in keys
-    ]
+    return [size_or_zero(F.try_element_at(shape, F.lit(k))).cast("long").alias(f"k{k}") for k in keys]
 
 
 def record_as_strings(names: list[str], ts: Column) -> Column:
