@@ -48,6 +48,7 @@ def _log(spark, values):
 
 
 def test_lenient_numbers_and_malformed_messages(spark):
+    # Made up for the test: junk numbers, a truncated message, a flat array and a bare number.
     rec = {"YEAR": " 2023", "MONTH": "12.7", "DAY": "1e1", "DAY_OF_WEEK": "x", "AIRLINE": "",
            "FLIGHT_NUMBER": "99999999999", "ts": 10}
     log = _log(spark, [json.dumps({"3": [rec], "4": []}), '{"1": [', json.dumps([rec]), "5"])
