@@ -344,3 +344,55 @@ SELECT *, CASE WHEN sum(minutes) OVER (PARTITION BY AIRLINE, MONTH) = 0 THEN NUL
                ELSE minutes / (sum(minutes) OVER (PARTITION BY AIRLINE, MONTH))::DOUBLE END AS share
 FROM g
 """
+
+
+ROTATION_KEYS = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+ROTATION_COLUMNS = [
+    "TAIL_NUMBER", "YEAR", "MONTH", "DAY", "leg_number", "SCHEDULED_DEPARTURE", "AIRLINE", "FLIGHT_NUMBER",
+    "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DEPARTURE_DELAY", "ARRIVAL_DELAY", "previous_destination",
+    "previous_arrival_delay",
+]
+
+
+def aircraft_rotation_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each leg of an identified aircraft's day beside the leg it flew before.
+
+    Legs are numbered per aircraft and date by scheduled departure (then the other
+    columns, NULLs first); the previous leg's destination and arrival delay show how
+    delay carries through a rotation. Numbering uses a range-partitioned sort, and
+    the previous leg is found by an equi-join on (aircraft, date, leg number), so a
+    busy or placeholder tail number never lands in a single task. Legs without a
+    tail number belong to no rotation and are not reported.
+    """
+    from delaylab.operators import ordered as O
+
+    flights = read_table(spark, sf_dir, "flights").where(F.col("TAIL_NUMBER").isNotNull())
+    rest = [c for c in FLIGHT_NAMES if c not in ROTATION_KEYS and c != "SCHEDULED_DEPARTURE"]
+    order = [F.col("SCHEDULED_DEPARTURE").asc_nulls_first()] + R.all_columns_order(rest)
+    legs = O.number_rows(flights, ROTATION_KEYS, order, name="leg_number")
+    before = legs.select(
+        *[F.col(k).alias(f"_b_{k}") for k in ROTATION_KEYS],
+        (F.col("leg_number") + 1).alias("_b_next"),
+        F.col("DESTINATION_AIRPORT").alias("previous_destination"),
+        F.col("ARRIVAL_DELAY").alias("previous_arrival_delay"),
+    )
+    cond = F.col("leg_number") == F.col("_b_next")
+    for k in ROTATION_KEYS:
+        cond = cond & (F.col(k) == F.col(f"_b_{k}"))
+    return legs.join(before, cond, "left").select(*ROTATION_COLUMNS)
+
+
+_ROTATION_ORDER = ", ".join(
+    ["SCHEDULED_DEPARTURE ASC NULLS FIRST"]
+    + [f"{c} ASC NULLS FIRST" for c in FLIGHT_NAMES if c not in ROTATION_KEYS and c != "SCHEDULED_DEPARTURE"]
+)
+
+AIRCRAFT_ROTATION_DELAYS_SQL = f"""
+WITH legs AS (
+  SELECT *, row_number() OVER w AS leg_number,
+         lag(DESTINATION_AIRPORT) OVER w AS previous_destination,
+         lag(ARRIVAL_DELAY) OVER w AS previous_arrival_delay
+  FROM flights WHERE TAIL_NUMBER IS NOT NULL
+  WINDOW w AS (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY {_ROTATION_ORDER}))
+SELECT {", ".join(ROTATION_COLUMNS)} FROM legs
+"""

@@ -22,6 +22,7 @@ ORDERED = [
     ("aircraft_profile_completed", True),
     ("season_by_month", False),
     ("delay_cause_breakdown", False),
+    ("aircraft_rotation_delays", False),
 ]
 
 
