@@ -396,3 +396,31 @@ WITH legs AS (
   WINDOW w AS (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY {_ROTATION_ORDER}))
 SELECT {", ".join(ROTATION_COLUMNS)} FROM legs
 """
+
+
+def hub_route_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per origin airport: flights, distinct destinations and share of all flights.
+
+    Sizes the hot keys of the network before route joins and groupings. The distinct
+    count runs as a two-level aggregate (origin-destination pairs first), so the hub
+    is summed per task before any shuffle.
+    """
+    flights = read_table(spark, sf_dir, "flights")
+    pairs = flights.groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT").agg(F.count(F.lit(1)).alias("_n"))
+    per_origin = pairs.groupBy("ORIGIN_AIRPORT").agg(
+        F.sum("_n").cast("long").alias("flight_count"),
+        F.count("DESTINATION_AIRPORT").alias("destinations"),
+    )
+    from pyspark.sql import Window
+
+    total = F.sum("flight_count").over(Window.partitionBy(F.lit(1)))
+    return per_origin.withColumn("flight_share", F.col("flight_count") / total).orderBy(
+        F.col("flight_count").desc(), F.col("ORIGIN_AIRPORT")
+    )
+
+
+HUB_ROUTE_SKEW_REPORT_SQL = """
+SELECT ORIGIN_AIRPORT, count(*) AS flight_count, count(DISTINCT DESTINATION_AIRPORT) AS destinations,
+       count(*) / (SELECT count(*) FROM flights)::DOUBLE AS flight_share
+FROM flights GROUP BY ORIGIN_AIRPORT ORDER BY flight_count DESC, ORIGIN_AIRPORT
+"""

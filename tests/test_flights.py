@@ -23,6 +23,7 @@ ORDERED = [
     ("season_by_month", False),
     ("delay_cause_breakdown", False),
     ("aircraft_rotation_delays", False),
+    ("hub_route_skew_report", True),
 ]
 
 
