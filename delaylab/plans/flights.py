@@ -8,10 +8,11 @@ jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.labels import season
+from delaylab.operators import ordered as O
 from delaylab.operators import relational as R
 from delaylab.schema import FLIGHT_NAMES
 from delaylab.sources.tables import read_table
@@ -327,8 +328,6 @@ def delay_cause_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_cause = long.where(F.col("minutes").isNotNull()).groupBy("AIRLINE", "MONTH", "cause").agg(
         F.count(F.lit(1)).alias("flights"), F.sum("minutes").cast("long").alias("minutes")
     )
-    from pyspark.sql import Window
-
     group_total = F.sum("minutes").over(Window.partitionBy("AIRLINE", "MONTH"))
     return per_cause.withColumn("share", F.try_divide(F.col("minutes"), group_total.cast("double")))
 
@@ -364,8 +363,6 @@ def aircraft_rotation_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
     busy or placeholder tail number never lands in a single task. Legs without a
     tail number belong to no rotation and are not reported.
     """
-    from delaylab.operators import ordered as O
-
     flights = read_table(spark, sf_dir, "flights").where(F.col("TAIL_NUMBER").isNotNull())
     rest = [c for c in FLIGHT_NAMES if c not in ROTATION_KEYS and c != "SCHEDULED_DEPARTURE"]
     order = [F.col("SCHEDULED_DEPARTURE").asc_nulls_first()] + R.all_columns_order(rest)
@@ -411,8 +408,6 @@ def hub_route_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("_n").cast("long").alias("flight_count"),
         F.count("DESTINATION_AIRPORT").alias("destinations"),
     )
-    from pyspark.sql import Window
-
     total = F.sum("flight_count").over(Window.partitionBy(F.lit(1)))
     return per_origin.withColumn("flight_share", F.col("flight_count") / total).orderBy(
         F.col("flight_count").desc(), F.col("ORIGIN_AIRPORT")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.labels import add_labels, season
@@ -314,8 +314,6 @@ def label_class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
         labelled.select(pairs.alias("p")).select("p.*")
         .groupBy("label_name", "value").agg(F.count(F.lit(1)).alias("count"))
     )
-    from pyspark.sql import Window
-
     # Every label covers all cleaned rows, so a label's counts sum to the row count.
     rows = F.sum("count").over(Window.partitionBy("label_name"))
     return counts.withColumn("share", F.col("count") / rows)
