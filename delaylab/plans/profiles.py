@@ -324,3 +324,18 @@ LABEL_CLASS_BALANCE_SQL = f"WITH {CLEANED_SQL}, l AS (SELECT {LABELS_SQL} FROM c
     f"count(*) / (SELECT count(*) FROM cleaned)::DOUBLE AS share FROM l GROUP BY {n}"
     for n in LABELS
 )
+
+
+CLEANING_AUDIT_SQL = f"""WITH {CLEANED_SQL}, p AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i} AS position, count(*) FILTER (WHERE {c} IS NULL) AS null_before, "
+    f"count(*) AS rows_before FROM flights"
+    for i, c in enumerate(FLIGHT_NAMES)
+) + """)
+SELECT column_name, position::INTEGER AS position, null_before,
+       CASE WHEN rows_before = 0 THEN NULL ELSE null_before / rows_before::DOUBLE END AS null_share,
+       coalesce(null_before / nullif(rows_before, 0)::DOUBLE > 0.1, false) AS dropped,
+       CASE WHEN coalesce(null_before / nullif(rows_before, 0)::DOUBLE > 0.1, false) THEN NULL ELSE 0 END::BIGINT
+         AS null_after,
+       rows_before, (SELECT count(*) FROM cleaned) AS rows_after
+FROM p
+"""

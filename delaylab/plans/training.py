@@ -420,3 +420,43 @@ def train_and_save_stream_model(spark: SparkSession, sf_dir: str, model_path: st
     finally:
         test.unpersist()
     return spark.createDataFrame([(agg["n"], auc, agg["diff"] == 0)], "test_rows bigint, auc double, identical boolean")
+
+
+INDEX_LABELS_SQL = f"""WITH {_SPLIT}, t AS (
+  SELECT (ARRIVAL_DELAY > 0)::INTEGER AS binaryArrDelay, (DEPARTURE_DELAY > 0)::INTEGER AS binaryDeptDelay,
+         (CASE WHEN ARRIVAL_DELAY < 5 THEN 0 WHEN ARRIVAL_DELAY > 20 THEN 2 ELSE 1 END) AS multiClassArrDelay,
+         (CASE WHEN DEPARTURE_DELAY < 5 THEN 0 WHEN DEPARTURE_DELAY > 20 THEN 2 ELSE 1 END) AS multiClassDeptDelay
+  FROM split WHERE split = 'train'),
+c AS (""" + " UNION ALL ".join(
+    f"SELECT '{n}' AS label_name, {n} AS value, count(*) AS frequency FROM t GROUP BY {n}" for n in FOUR_LABELS
+) + """)
+SELECT label_name, value, frequency,
+       (row_number() OVER (PARTITION BY label_name ORDER BY frequency DESC, CAST(value AS VARCHAR)) - 1)::INTEGER
+         AS label_index
+FROM c
+"""
+
+_SCREEN_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, NULL::VARCHAR AS level, "
+    f"CASE WHEN stddev_pop({c}) = 0 OR stddev_pop(y) = 0 THEN NULL "
+    f"ELSE covar_pop({c}, y) / (stddev_pop({c}) * stddev_pop(y)) END AS r FROM s"
+    for c in SCREEN_NUMERIC
+)
+_SCREEN_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS n, sum(y) AS p FROM s GROUP BY {c}"
+    for c in SCREEN_CATEGORICAL
+)
+
+SCREEN_FEATURES_BY_CORRELATION_SQL = f"""WITH {_CLEANED}, s AS (SELECT *, (ARRIVAL_DELAY > 0)::INTEGER::DOUBLE AS y FROM cleaned),
+tot AS (SELECT count(*)::DOUBLE AS big_n, sum(y) AS big_p FROM s),
+num AS ({_SCREEN_NUMERIC_SQL}),
+lv AS ({_SCREEN_LEVELS_SQL}),
+lt AS (SELECT *, (SELECT big_n FROM tot) AS big_n, (SELECT big_p FROM tot) AS big_p FROM lv),
+cat AS (SELECT column_name, level,
+               CASE WHEN n * (big_n - n) * big_p * (big_n - big_p) > 0
+                    THEN (big_n * p - n * big_p) / sqrt(n * (big_n - n) * big_p * (big_n - big_p)) END AS r
+        FROM lt)
+SELECT column_name, level, r, coalesce(abs(r) > 0.01, false) AS kept FROM num
+UNION ALL
+SELECT column_name, level, r, coalesce(abs(r) > 0.01, false) FROM cat
+"""

@@ -14,7 +14,7 @@ WITH_SQL = [
     "distinct_column_values", "value_counts", "cancellation_missing_pattern",
     "missing_cause_delay_summary", "numeric_summary_exact", "suggest_bins_exact",
     "delay_histogram", "month_partition_sizes", "late_rate_by", "airline_month_late_rates",
-    "season_late_rates", "label_class_balance",
+    "season_late_rates", "label_class_balance", "cleaning_audit",
 ]
 
 

@@ -14,7 +14,7 @@ from delaylab.schema import MODEL_CATEGORICAL
 from tests.oracle import assert_same
 
 WITH_SQL = ["split_train_test", "index_categories", "fit_feature_encoders", "confusion_counts",
-            "binary_metrics", "roc_auc", "multiclass_metrics"]
+            "binary_metrics", "roc_auc", "multiclass_metrics", "index_labels", "screen_features_by_correlation"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
