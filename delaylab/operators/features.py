@@ -8,7 +8,7 @@ frequency counts the indexers use.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,10 +83,45 @@ def encoder_stages(categorical: list[str], numeric: list[str], features: str = "
     ]
 
 
+def constant_columns(df: DataFrame, columns: list[str]) -> list[str]:
+    """Columns holding at most one distinct non-NULL value (one aggregate pass).
+
+    A one-hot block of such a column carries no information, and a strict encoder
+    that drops the last level would leave it empty.
+    """
+    row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in columns]).first()
+    return [c for c in columns if row[c] <= 1]
+
+
 def fit_features(train: DataFrame, categorical: list[str], numeric: list[str],
-                 features: str = "features") -> PipelineModel:
-    """Fit the encoders on training rows: one slot per training value, then numerics."""
-    return Pipeline(stages=encoder_stages(categorical, numeric, features)).fit(train)
+                 features: str = "features", strict: bool = False) -> PipelineModel:
+    """Fit the encoders on training rows: one slot per training value, then numerics.
+
+    Strict encoders refuse constant categorical columns up front, naming them.
+    """
+    if strict:
+        constant = constant_columns(train, categorical)
+        if constant:
+            raise ValueError(f"constant categorical columns cannot be one-hot encoded: {constant}")
+    return Pipeline(stages=encoder_stages(categorical, numeric, features, strict)).fit(train)
+
+
+def fit_label_indexer(df: DataFrame, labels: list[str]):
+    """Index label values by frequency with MLlib and return the model with its mapping.
+
+    The mapping (label, value, index) shows which index means late; ``IndexToString``
+    built from the model turns predicted indexes back into label values.
+    """
+    model = StringIndexer(inputCols=labels, outputCols=[f"{c}__index" for c in labels],
+                          stringOrderType="frequencyDesc").fit(df)
+    spark = df.sparkSession
+    mapping = spark.createDataFrame(
+        [(c, v, i) for c, values in zip(labels, model.labelsArray) for i, v in enumerate(values)],
+        "label_name string, value string, label_index int",
+    )
+    back = [IndexToString(inputCol=f"{c}__index", outputCol=f"{c}__value", labels=list(values))
+            for c, values in zip(labels, model.labelsArray)]
+    return model, mapping, back
 
 
 def slot_layout(index: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:

@@ -152,3 +152,22 @@ def test_importances_sum_to_one(spark, sf_dir):
 def test_saved_stream_model_scores_identically(spark, sf_dir):
     r = P.train_and_save_stream_model(spark, sf_dir).first()
     assert r.identical and r.auc >= 0.70 and r.test_rows > 0
+
+
+def test_label_indexer_mapping_matches_frequency_table(spark, small_dir):
+    train = P.labelled_split(spark, small_dir).where("split = 'train'")
+    model, mapping, back = FE.fit_label_indexer(train, P.FOUR_LABELS)
+    mine = {(r.label_name, str(r.value), r.label_index) for r in FE.label_index(train, P.FOUR_LABELS).collect()}
+    assert {(r.label_name, r.value, r.label_index) for r in mapping.collect()} == mine
+    indexed = model.transform(train)
+    for stage in back:
+        indexed = stage.transform(indexed)
+    r = indexed.select("binaryArrDelay", "binaryArrDelay__value").first()
+    assert str(r[0]) == r[1]
+
+
+def test_strict_encoders_refuse_constant_columns(spark):
+    df = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0)], "c int, d string, x double")
+    assert FE.constant_columns(df, ["c", "d"]) == ["c"]
+    with pytest.raises(ValueError):
+        FE.fit_features(df, ["c", "d"], ["x"], strict=True)
