@@ -36,6 +36,17 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         low = high
 
 
+def stretches(offsets: np.ndarray, overlap: int) -> Iterator[tuple[int, int, int, int]]:
+    """Rows ``low`` to ``high`` as in ``slices``, and the bytes to look at together. A row too
+    long for one slice comes in several stretches that share ``overlap`` bytes."""
+    for low, high in slices(offsets):
+        begin, end = int(offsets[low]), int(offsets[high])
+        while end - begin > SLICE_BYTES:
+            yield low, high, begin, begin + SLICE_BYTES
+            begin += SLICE_BYTES - overlap
+        yield low, high, begin, end
+
+
 @lru_cache(maxsize=4)
 def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)

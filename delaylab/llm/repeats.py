@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.bytetext import SLICE_BYTES, RollingHash, joined, mixed, slices
+from delaylab.llm.bytetext import SLICE_BYTES, RollingHash, joined, mixed, slices, stretches
 from delaylab.session import fresh_path
 
 SAMPLED = 32
@@ -87,22 +87,11 @@ def _table(part, digest, doc, start, n) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["part", "digest", "doc", "start", "n", "repeated"])
 
 
-def _stretches(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Rows ``low`` to ``high`` with the bytes to look at together; a row too long for one
-    slice comes in several that overlap by less than ``length`` bytes."""
-    for low, high in slices(offsets):
-        begin, end = int(offsets[low]), int(offsets[high])
-        while end - begin > SLICE_BYTES:
-            yield low, high, begin, begin + SLICE_BYTES
-            begin += SLICE_BYTES - length + 1
-        yield low, high, begin, end
-
-
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs = batch.column(0).to_numpy(zero_copy_only=False)
         data, offsets = joined(batch.column(1))
-        for low, high, begin, end in _stretches(offsets, length):
+        for low, high, begin, end in stretches(offsets, length - 1):
             if end - begin < length:
                 continue
             sums = RollingHash(data[begin:end])
