@@ -7,14 +7,10 @@ lengths pads less.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylab.llm.tokens import counted
 from delaylab.session import fresh_path
 
 
@@ -47,16 +43,6 @@ def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[
     return chosen[::-1]
 
 
-def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of each whole text by a tokenizer file; null texts have none."""
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return counted(batches, tokenizer)
-
-    return columns.mapInArrow(count, "doc_id long, n_tokens long")
-
-
 def pack(
     lengths: DataFrame, context: int = 2048, buckets: int = 12, batch_tokens: int = 65_536, share_rows: int = 50_000
 ) -> DataFrame:

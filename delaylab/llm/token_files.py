@@ -174,8 +174,3 @@ def with_starts(documents: DataFrame) -> DataFrame:
     return documents.join(offsets, "file").withColumn(
         "start", F.col("offset") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
     ).drop("offset")
-
-
-def ids_crc32(documents: DataFrame) -> DataFrame:
-    """Replaces ``ids`` by the unsigned CRC-32 of their bytes."""
-    return documents.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

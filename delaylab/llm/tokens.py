@@ -9,6 +9,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from delaylab.llm.bytetext import RollingHash, joined, slices
@@ -156,8 +158,12 @@ def _parts_at_space(path: str) -> bool:
     return bool(drops and normal == ["NFC", "Replace", "Lowercase"] and parts["model"].get("end_of_word_suffix") == "</w>")
 
 
-def counted(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """Puts the number of tokens in place of the texts in the last column."""
-    for batch in batches:
-        _, counts = encoder(path).encode(batch.column(batch.num_columns - 1))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts)], [*batch.schema.names[:-1], "n_tokens"])
+def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``n_tokens``, the tokens of each whole ``text`` by a tokenizer file, without
+    special ones. All rows and other columns stay; a null text has none."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(encoder(tokenizer).encode(texts)[1])
+
+    return docs.withColumn("n_tokens", F.arrow_udf(count, "long")(F.col("text").cast("string")))
