@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes handled at once; each array over them then takes 16 MB.
-SLICE_BYTES = 1 << 21
+#: Bytes handled at once; each array over them then takes 8 MB.
+SLICE_BYTES = 1 << 20
 
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +47,7 @@ def stretches(offsets: np.ndarray, overlap: int) -> Iterator[tuple[int, int, int
         yield low, high, begin, end
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -64,8 +64,8 @@ class RollingHash:
     SPREAD = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(10, int(len(values)).bit_length())
-        up, self._down = _powers(size, self.BASE)
+        usual = SLICE_BYTES + SLICE_BYTES // 4
+        up, self._down = _powers(usual if len(values) < usual else 1 << len(values).bit_length(), self.BASE)
         if values.dtype == np.uint8:
             spread = self.SPREAD[values]
         else:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delaylab.llm.bytetext import joined, slices
 from delaylab.llm.tokens import encoder
 from delaylab.session import fresh_path
 
@@ -28,6 +29,8 @@ BLOCK = 240
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15])
 COUNTS = 60 // WIDTHS
 ESCAPE = (1 << 15) - 1
+#: Ids that are decoded together, or those of one longer document.
+IDS_AT_ONCE = 1 << 18
 
 
 def pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,8 +93,8 @@ def unpack(words: np.ndarray, blocks: np.ndarray, n: np.ndarray, escapes: np.nda
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for i in range(0, whole.num_rows, 1000):
-            batch = whole.slice(i, 1000)
+        for low, high in slices(joined(whole.column(1))[1]):
+            batch = whole.slice(low, high - low)
             ids, counts = encoder(path).encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             counts = counts + 1
@@ -144,8 +147,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for i in range(0, whole.num_rows, 1000):
-            batch = whole.slice(i, 1000)
+        for low, high in slices(np.append(0, np.cumsum(whole.column("n_tokens").to_numpy())), IDS_AT_ONCE):
+            batch = whole.slice(low, high - low)
             counts = batch.column("n_tokens").to_numpy()
             words = np.frombuffer(b"".join(batch.column("words").to_pylist()), "<u8")
             escapes = np.frombuffer(b"".join(batch.column("escapes").to_pylist()), "<u4")

@@ -16,9 +16,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from delaylab.llm.bytetext import RollingHash, joined, slices
 
 #: Places for different words whose ids one process remembers.
-PLACES = 1 << 21
+PLACES = 1 << 20
 #: Ids that it remembers; beyond them it starts anew.
-REMEMBERED_IDS = 1 << 24
+REMEMBERED_IDS = 1 << 23
 #: Lower-case words of letters that a tokenizer's normaliser leaves as they are.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
