@@ -8,10 +8,29 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Bytes handled at once; each array over them then takes 8 MB.
 SLICE_BYTES = 1 << 20
 
+#: Bytes that Spark hands to a Python task at once, beyond which it begins a new batch.
+BATCH_BYTES = 1 << 22
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limits Arrow batches by bytes, as rows alone don't bound them: texts can be long.
+
+    The setting is the session's and stays, since queries run after they are made.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (long) and ``text`` (string) of each row, in batches of bounded size."""
+    bound_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string column end to end as bytes, and where each begins, plus the end.

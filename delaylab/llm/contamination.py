@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.bytetext import RollingHash, joined, mixed, stretches
+from delaylab.llm.bytetext import RollingHash, joined, mixed, stretches, texts_of
 
 Q = 8
 #: Longer items are looked for in passages of this many bytes, each half shared with the next.
@@ -144,7 +144,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     turns = -(-size // BENCHMARK_CHARS) or 1
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = texts_of(docs)
     found = None
     for turn in range(turns):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).collect()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delaylab.llm.bytetext import bound_batches, texts_of
+
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "iban", "secret")
 #: Spans with a lower score are dropped.
@@ -108,7 +110,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             spans = [[span._asdict() for span in find_spans(text.as_py())] for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = texts_of(docs)
     return columns.mapInArrow(found, f"doc_id long, spans {_SPANS}")
 
 
@@ -127,4 +129,5 @@ def redacted(text: str | None) -> str | None:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced. All rows and other columns stay."""
+    bound_batches(docs.sparkSession)
     return docs.withColumn("text", F.udf(redacted, T.StringType(), useArrow=True)("text"))

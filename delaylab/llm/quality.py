@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.bytetext import RollingHash, joined, mixed, slices
+from delaylab.llm.bytetext import RollingHash, bound_batches, joined, mixed, slices, texts_of
 
 BITS = 18
 #: Bounds of the sample of labelled rows that a model is fitted on, and the models that are
@@ -99,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.n
         .where("doc_id is not null and quality is not null")
         .orderBy(F.xxhash64("doc_id"), "quality").limit(rows)
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts_of(docs)
     chosen = texts.join(F.broadcast(sample), "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)))
 
     def fitted(table: pa.Table) -> pa.Table:
@@ -134,4 +134,5 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 sums[low:high] = SCALE * total / np.maximum(1, np.bincount(row, minlength=high - low))
             yield pa.array(_probability(sums + weights[-1]))
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn("score", F.arrow_udf(scored, "double")(F.col("text").cast("string")))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.bytetext import SLICE_BYTES, RollingHash, joined, mixed, slices, stretches
+from delaylab.llm.bytetext import SLICE_BYTES, RollingHash, joined, mixed, slices, stretches, texts_of
 from delaylab.session import fresh_path
 
 SAMPLED = 32
@@ -47,8 +47,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < 2 * SAMPLED:
         raise ValueError(f"length must be at least {2 * SAMPLED} bytes")
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
-    texts = texts.where("doc is not null")
+    texts = texts_of(docs).withColumnRenamed("doc_id", "doc").where("doc is not null")
     path = fresh_path(spark, "repeats")
     _grouped(texts.mapInArrow(lambda batches: _runs(batches, length), _RUNS)).write.parquet(path)
     runs = spark.read.parquet(path)

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.llm.bytetext import texts_of
 from delaylab.llm.components import connected_components
 from delaylab.session import fresh_path
 
@@ -34,7 +35,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     words counts, repeats included, and a shorter text counts as one run. A bit is set if
     it is set in over half the runs' hashes. Null, empty and blank texts have fingerprint 0.
     """
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = texts_of(docs)
     return columns.mapInArrow(lambda batches: _hashed(batches, shingle), "doc_id long, fingerprint long")
 
 

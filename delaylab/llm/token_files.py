@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delaylab.llm.bytetext import joined, slices
+from delaylab.llm.bytetext import bound_batches, joined, slices, texts_of
 from delaylab.llm.tokens import encoder
 from delaylab.session import fresh_path
 
@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
     those without one come first. A file holds about ``file_docs`` documents.
     """
     spark = docs.sparkSession
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = texts_of(docs)
     schema = "doc_id long, n_tokens long, words binary, blocks array<int>, escapes binary"
     staged = fresh_path(spark, "tokens")
     columns.mapInArrow(lambda batches: _encoded(batches, tokenizer, end_id), schema).write.parquet(staged)
@@ -142,6 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder written by ``write_token_files``: ``doc_id``, ``file``,
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
+    bound_batches(spark)
     return spark.read.parquet(path).mapInArrow(_decoded, "doc_id long, file int, n_tokens long, ids binary")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from delaylab.llm.bytetext import RollingHash, joined, slices
+from delaylab.llm.bytetext import RollingHash, bound_batches, joined, slices
 
 #: Places for different words whose ids one process remembers.
 PLACES = 1 << 20
@@ -166,4 +166,5 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
         for texts in batches:
             yield pa.array(encoder(tokenizer).encode(texts)[1])
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn("n_tokens", F.arrow_udf(count, "long")(F.col("text").cast("string")))
