@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from delaylab.llm.bytetext import bound_batches, joined, slices, texts_of
 from delaylab.llm.tokens import encoder
-from delaylab.session import fresh_path
 
 BLOCK = 240
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15])
@@ -120,7 +119,7 @@ def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, file_docs: int = 100_000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, file_docs: int = 25_000) -> None:
     """Encodes whole texts with a tokenizer file, adds ``end_id`` to each document and
     writes them to the new folder ``path``.
 
@@ -128,15 +127,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
     empty and has the end id alone. Documents that share a ``doc_id`` lie side by side, and
     those without one come first. A file holds about ``file_docs`` documents.
     """
-    spark = docs.sparkSession
-    columns = texts_of(docs)
+    texts = texts_of(docs)
+    files = max(1, -(-texts.count() // file_docs))
+    ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     schema = "doc_id long, n_tokens long, words binary, blocks array<int>, escapes binary"
-    staged = fresh_path(spark, "tokens")
-    columns.mapInArrow(lambda batches: _encoded(batches, tokenizer, end_id), schema).write.parquet(staged)
-    encoded = spark.read.parquet(staged)
-    files = max(1, -(-encoded.count() // file_docs))
-    ordered = encoded.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("file", F.spark_partition_id()).write.parquet(path)
+    encoded = ordered.mapInArrow(lambda batches: _encoded(batches, tokenizer, end_id), schema)
+    encoded.withColumn("file", F.spark_partition_id()).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
