@@ -213,7 +213,7 @@ def test_bad_hosts_are_blocked_and_rules_override(spark, nothing):
 
 def test_personal_data_spans():
     # All data below are made up.
-    text = "a@b.c_d@e.org 1.2.3.4.5 999.1.1.1 4111 1111-1111 1111 +1 (017) 555-7713 GB82 WEST 1234 5698 7654 32"
+    text = "a@b.c_d@e.org 1.2.3.4.5 999.1.1.1 or 4111 1111-1111 1111 +1 (017) 555-7713 GB82 WEST 1234 5698 7654 32"
     found = {(x.kind, text[x.start : x.end]) for x in pii.find_spans(text)}
     assert found == {
         ("email", "a@b.c"), ("email", "_d@e.org"), ("ip", "1.2.3.4"), ("card", "4111 1111-1111 1111"),
