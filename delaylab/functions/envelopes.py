@@ -6,8 +6,8 @@ A message value is UTF-8 JSON in one of two envelopes:
 * flat: an array of records.
 
 A record carries the flight columns as JSON strings and ``ts``, event time in
-epoch seconds. Each value is parsed once, as a map for the keyed envelope and as
-an array for the flat one; values that parse as neither are invalid.
+epoch seconds. Members and elements are first kept as JSON text and then parsed one by
+one, so an odd part loses no neighbour; what isn't an object is no record.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from delaylab.functions.parsing import lenient_int
 from delaylab.functions.timefns import event_time
 from delaylab.schema import FLIGHT_NAMES, FLIGHT_TYPES, RECORD_SCHEMA
 
-KEYED_TYPE = T.MapType(T.StringType(), T.ArrayType(RECORD_SCHEMA))
-FLAT_TYPE = T.ArrayType(RECORD_SCHEMA)
-# Shape-only parses: members and elements are kept as raw JSON text.
+# Members and elements are kept as JSON text.
+KEYED_TYPE = T.MapType(T.StringType(), T.StringType())
 KEYED_SHAPE = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
-FLAT_SHAPE = T.ArrayType(T.StringType())
+FLAT_TYPE = T.ArrayType(T.StringType())
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def value_text(value: Column) -> Column:
@@ -32,19 +32,31 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _begins(text: Column, bracket: str) -> Column:
+    """Whether the first character that isn't JSON white space is ``bracket``."""
+    return F.btrim(text, F.lit(" \t\r\n")).startswith(bracket)
+
+
+def _ends(text: Column, bracket: str) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n")).endswith(bracket)
+
+
 def keyed_envelope(text: Column) -> Column:
-    """Parsed keyed envelope, NULL when the text is not a JSON object of record arrays."""
-    return F.from_json(text, KEYED_TYPE, {"mode": "PERMISSIVE"})
+    """Members of a keyed envelope as JSON text, NULL when the text is not a JSON object."""
+    return F.when(_begins(text, "{") & _ends(text, "}"), F.from_json(text, KEYED_TYPE, STRICT))
 
 
 def flat_envelope(text: Column) -> Column:
-    """Parsed flat envelope, NULL unless the text is a JSON array of records.
+    """Elements of a flat envelope as JSON text, NULL unless the text is a JSON array.
 
-    The leading-bracket test keeps a lone object from being read as a one-element array.
+    The bracket test keeps a lone object from being read as a one-element array.
     """
-    return F.when(
-        F.ltrim(text).startswith("["), F.from_json(text, FLAT_TYPE, {"mode": "PERMISSIVE"})
-    )
+    return F.when(_begins(text, "[") & _ends(text, "]"), F.from_json(text, FLAT_TYPE, STRICT))
+
+
+def record_of(element: Column) -> Column:
+    """The record in an element's JSON text, NULL if the element is no object."""
+    return F.when(element.startswith("{"), F.from_json(element, RECORD_SCHEMA, STRICT))
 
 
 def message_kind(keyed: Column, flat: Column) -> Column:
@@ -56,14 +68,21 @@ def message_kind(keyed: Column, flat: Column) -> Column:
     )
 
 
+def undecodable(value: Column) -> Column:
+    """How many messages are neither envelope, as an aggregate."""
+    text = value_text(value)
+    return F.count_if(keyed_envelope(text).isNull() & flat_envelope(text).isNull())
+
+
 def keyed_records(keyed: Column) -> Column:
     """Array of (envelope_key, record) in document order of members, then array order."""
+    elements = lambda member: F.coalesce(flat_envelope(member), F.array().cast(FLAT_TYPE))
     return F.flatten(
         F.transform(
             F.map_entries(keyed),
             lambda e: F.transform(
-                F.coalesce(e["value"], F.array().cast(T.ArrayType(RECORD_SCHEMA))),
-                lambda r: F.struct(e["key"].alias("envelope_key"), r.alias("record")),
+                F.filter(elements(e["value"]), lambda x: x.startswith("{")),
+                lambda x: F.struct(e["key"].alias("envelope_key"), record_of(x).alias("record")),
             ),
         )
     )
@@ -103,7 +122,8 @@ def unpack_flat(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     """One typed row per record of every flat (JSON array) message."""
     keep = keep if keep is not None else ["partition", "offset"]
     parsed = messages.select(*keep, flat_envelope(value_text(F.col("value"))).alias("_arr"))
-    exploded = parsed.select(*keep, F.posexplode("_arr").alias("record_index", "_r"))
+    exploded = parsed.select(*keep, F.posexplode("_arr").alias("record_index", "_e"))
+    exploded = exploded.select(*keep, "record_index", record_of(F.col("_e")).alias("_r"))
     return exploded.where(F.col("_r").isNotNull()).select(
         *keep,
         F.col("record_index").cast("int").alias("record_index"),

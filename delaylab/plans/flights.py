@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.labels import season
-from delaylab.operators import ordered as O
 from delaylab.operators import relational as R
 from delaylab.schema import FLIGHT_NAMES
 from delaylab.sources.tables import read_table
@@ -317,7 +316,7 @@ def delay_cause_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Late-arrival minutes per delay cause, airline and month, with each cause's share.
 
     Causes are recorded only for flights that landed at least 15 minutes late. Each row
-    is expanded into one (cause, minutes) pair per recorded cause and one grouped
+    is expanded into one (cause, minutes) pair per cause with minutes above 0 and one grouped
     aggregate sums them; shares divide by the group's minutes over all causes.
     """
     flights = read_table(spark, sf_dir, "flights")
@@ -325,7 +324,7 @@ def delay_cause_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("cause"), F.col(c).alias("minutes")) for c in CAUSE_COLUMNS
     ]))
     long = flights.select("AIRLINE", "MONTH", pairs.alias("p")).select("AIRLINE", "MONTH", "p.*")
-    per_cause = long.where(F.col("minutes").isNotNull()).groupBy("AIRLINE", "MONTH", "cause").agg(
+    per_cause = long.where(F.col("minutes") > 0).groupBy("AIRLINE", "MONTH", "cause").agg(
         F.count(F.lit(1)).alias("flights"), F.sum("minutes").cast("long").alias("minutes")
     )
     group_total = F.sum("minutes").over(Window.partitionBy("AIRLINE", "MONTH"))
@@ -334,7 +333,7 @@ def delay_cause_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 DELAY_CAUSE_BREAKDOWN_SQL = """
 WITH long AS (""" + " UNION ALL ".join(
-    f"SELECT AIRLINE, MONTH, '{c}' AS cause, {c} AS minutes FROM flights WHERE {c} IS NOT NULL"
+    f"SELECT AIRLINE, MONTH, '{c}' AS cause, {c} AS minutes FROM flights WHERE {c} > 0"
     for c in CAUSE_COLUMNS
 ) + """),
 g AS (SELECT AIRLINE, MONTH, cause, count(*) AS flights, sum(minutes)::BIGINT AS minutes
@@ -354,29 +353,23 @@ ROTATION_COLUMNS = [
 
 
 def aircraft_rotation_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each leg of an identified aircraft's day beside the leg it flew before.
-
-    Legs are numbered per aircraft and date by scheduled departure (then the other
-    columns, NULLs first); the previous leg's destination and arrival delay show how
-    delay carries through a rotation. Numbering uses a range-partitioned sort, and
-    the previous leg is found by an equi-join on (aircraft, date, leg number), so a
-    busy or placeholder tail number never lands in a single task. Legs without a
-    tail number belong to no rotation and are not reported.
+    """Each leg that an identified aircraft flew on a day beside the leg it flew before.
+
+    Exact repeats count once and cancelled flights weren't flown. Legs are numbered per
+    aircraft and date by scheduled departure (then the other columns, NULLs first); the
+    previous leg's destination and arrival delay show how delay carries through a rotation.
+    An aircraft flies few legs a day, so one shuffle by aircraft and date serves the removal
+    of repeats and both windows. Legs without a tail number belong to no rotation.
     """
-    flights = read_table(spark, sf_dir, "flights").where(F.col("TAIL_NUMBER").isNotNull())
+    flights = read_table(spark, sf_dir, "flights").where("TAIL_NUMBER IS NOT NULL AND CANCELLED = 0")
+    legs = flights.repartition(*ROTATION_KEYS).dropDuplicates()
     rest = [c for c in FLIGHT_NAMES if c not in ROTATION_KEYS and c != "SCHEDULED_DEPARTURE"]
-    order = [F.col("SCHEDULED_DEPARTURE").asc_nulls_first()] + R.all_columns_order(rest)
-    legs = O.number_rows(flights, ROTATION_KEYS, order, name="leg_number")
-    before = legs.select(
-        *[F.col(k).alias(f"_b_{k}") for k in ROTATION_KEYS],
-        (F.col("leg_number") + 1).alias("_b_next"),
-        F.col("DESTINATION_AIRPORT").alias("previous_destination"),
-        F.col("ARRIVAL_DELAY").alias("previous_arrival_delay"),
-    )
-    cond = F.col("leg_number") == F.col("_b_next")
-    for k in ROTATION_KEYS:
-        cond = cond & (F.col(k) == F.col(f"_b_{k}"))
-    return legs.join(before, cond, "left").select(*ROTATION_COLUMNS)
+    day = Window.partitionBy(*ROTATION_KEYS).orderBy(F.col("SCHEDULED_DEPARTURE").asc_nulls_first(), *R.all_columns_order(rest))
+    return legs.select(
+        "*", F.row_number().over(day).cast("long").alias("leg_number"),
+        F.lag("DESTINATION_AIRPORT").over(day).alias("previous_destination"),
+        F.lag("ARRIVAL_DELAY").over(day).alias("previous_arrival_delay"),
+    ).select(*ROTATION_COLUMNS)
 
 
 _ROTATION_ORDER = ", ".join(
@@ -389,7 +382,7 @@ WITH legs AS (
   SELECT *, row_number() OVER w AS leg_number,
          lag(DESTINATION_AIRPORT) OVER w AS previous_destination,
          lag(ARRIVAL_DELAY) OVER w AS previous_arrival_delay
-  FROM flights WHERE TAIL_NUMBER IS NOT NULL
+  FROM (SELECT DISTINCT * FROM flights WHERE TAIL_NUMBER IS NOT NULL AND CANCELLED = 0)
   WINDOW w AS (PARTITION BY TAIL_NUMBER, YEAR, MONTH, DAY ORDER BY {_ROTATION_ORDER}))
 SELECT {", ".join(ROTATION_COLUMNS)} FROM legs
 """
@@ -419,3 +412,43 @@ SELECT ORIGIN_AIRPORT, count(*) AS flight_count, count(DISTINCT DESTINATION_AIRP
        count(*) / (SELECT count(*) FROM flights)::DOUBLE AS flight_share
 FROM flights GROUP BY ORIGIN_AIRPORT ORDER BY flight_count DESC, ORIGIN_AIRPORT
 """
+
+
+def carrier_on_time_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per airline and month, the share of arrivals at most 15 minutes late and the airline's rank.
+
+    Flights without an arrival delay don't affect the share. The highest share of a month ranks
+    first, airlines without arrivals last, and equal shares by code.
+    """
+    flights = read_table(spark, sf_dir, "flights")
+    counts = flights.groupBy("AIRLINE", "MONTH").agg(
+        F.count(F.lit(1)).alias("flights"), F.count("ARRIVAL_DELAY").alias("arrivals"),
+        F.count_if(F.col("ARRIVAL_DELAY") <= 15).alias("on_time"),
+    )
+    share = F.try_divide(F.col("on_time").cast("double"), F.col("arrivals"))
+    best_first = Window.partitionBy("MONTH").orderBy(F.col("on_time_share").desc_nulls_last(), "AIRLINE")
+    return counts.withColumn("on_time_share", share).withColumn("rank", F.row_number().over(best_first))
+
+
+CARRIER_ON_TIME_RANKING_SQL = """
+WITH c AS (SELECT AIRLINE, MONTH, count(*) AS flights, count(ARRIVAL_DELAY) AS arrivals,
+                  count(*) FILTER (ARRIVAL_DELAY <= 15) AS on_time FROM flights GROUP BY ALL),
+s AS (SELECT *, on_time::DOUBLE / nullif(arrivals, 0) AS on_time_share FROM c)
+SELECT *, row_number() OVER (PARTITION BY MONTH ORDER BY on_time_share DESC NULLS LAST, AIRLINE)::INT AS rank FROM s
+"""
+
+
+def cancellation_reason_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per airline and month, cancelled flights per reason with each reason's share. A missing
+    reason is a reason of its own."""
+    cancelled = read_table(spark, sf_dir, "flights").where("CANCELLED = 1")
+    counts = cancelled.groupBy("AIRLINE", "MONTH", "CANCELLATION_REASON").agg(F.count(F.lit(1)).alias("cancelled_flights"))
+    total = F.sum("cancelled_flights").over(Window.partitionBy("AIRLINE", "MONTH"))
+    return counts.withColumn("reason_share", F.col("cancelled_flights") / total)
+
+
+CANCELLATION_REASON_MIX_SQL = """
+SELECT AIRLINE, MONTH, CANCELLATION_REASON, count(*) AS cancelled_flights,
+       count(*) / (sum(count(*)) OVER (PARTITION BY AIRLINE, MONTH))::DOUBLE AS reason_share
+FROM flights WHERE CANCELLED = 1 GROUP BY AIRLINE, MONTH, CANCELLATION_REASON
+"""

@@ -54,6 +54,7 @@ class Encoded:
     numeric: list[str]
     train: DataFrame
     test: DataFrame
+    encoded: DataFrame
 
     @property
     def layout(self) -> DataFrame:
@@ -62,31 +63,25 @@ class Encoded:
         return FE.slot_layout(index, self.categorical, self.numeric)
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        self.encoded.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give iterative fits at least one partition per core.
-
-    Small inputs can arrive in fewer partitions than the cluster has cores; iterative
-    learners re-read their input many times, so one round-robin shuffle up front pays
-    for itself. Inputs already split wider are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+#: Partitions of the encoded table. Tree fits sample their split candidates by partition, so a
+#: fixed number gives the same model on any cluster. Pass more for larger inputs.
+FIT_PARTITIONS = 64
 
 
 def encode(split: DataFrame, categorical: list[str] = MODEL_CATEGORICAL,
-           numeric: list[str] = MODEL_NUMERIC, keep: list[str] | None = None) -> Encoded:
-    """Fit the encoders on the training side and encode both sides (persisted)."""
+           numeric: list[str] = MODEL_NUMERIC, keep: list[str] | None = None,
+           partitions: int = FIT_PARTITIONS) -> Encoded:
+    """Fit the encoders on the training side and encode all rows once (persisted)."""
     train_rows = split.where(F.col("split") == "train")
     encoder = FE.fit_features(train_rows, categorical, numeric)
     keep = keep if keep is not None else FOUR_LABELS
-    encoded = spread(encoder.transform(split).select("split", "features", *keep))
-    train = encoded.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = encoded.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
-    return Encoded(encoder, train_rows, categorical, numeric, train, test)
+    encoded = encoder.transform(split).select("split", "features", *keep)
+    encoded = encoded.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test")
+    return Encoded(encoder, train_rows, categorical, numeric, train, test, encoded)
 
 
 def split_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:

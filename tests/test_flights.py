@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from delaylab.plans import flights as P
+from delaylab.schema import FLIGHT_NAMES, FLIGHT_TYPES
 from tests.oracle import assert_same
 
 ORDERED = [
@@ -23,6 +25,8 @@ ORDERED = [
     ("season_by_month", False),
     ("delay_cause_breakdown", False),
     ("aircraft_rotation_delays", False),
+    ("carrier_on_time_ranking", False),
+    ("cancellation_reason_mix", False),
     ("hub_route_skew_report", True),
 ]
 
@@ -51,3 +55,29 @@ def test_sql_text_and_dataframe_forms_agree(spark, sf_dir, name):
 def test_flagship_routes_out_of_a_given_origin(spark, sf_dir):
     df = P.route_delays_with_airports(spark, sf_dir, 2023, 1, "NO_SUCH_AIRPORT")
     assert df.count() == 0
+
+
+def _flights(spark, path, rows):
+    """Stores made-up flights with the given columns; the others are NULL."""
+    names = list(rows[0])
+    table = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], ", ".join(
+        f"{n} {FLIGHT_TYPES[n]}" for n in names))
+    rest = [F.lit(None).cast(FLIGHT_TYPES[n]).alias(n) for n in FLIGHT_NAMES if n not in names]
+    table.select("*", *rest).write.parquet(f"{path}/flights.parquet")
+    return str(path)
+
+
+def test_rotation_skips_repeats_and_cancelled_flights(spark, tmp_path):
+    leg = lambda at, to, cancelled=0, delay=5: dict(
+        TAIL_NUMBER="N1", YEAR=2023, MONTH=1, DAY=2, SCHEDULED_DEPARTURE=at, DESTINATION_AIRPORT=to,
+        CANCELLED=cancelled, ARRIVAL_DELAY=delay)
+    folder = _flights(spark, tmp_path, [leg(800, "AAA"), leg(800, "AAA"), leg(900, "BBB", 1, None), leg(1000, "CCC", delay=9)])
+    rows = P.aircraft_rotation_delays(spark, folder).orderBy("leg_number").collect()
+    assert [(r.leg_number, r.DESTINATION_AIRPORT, r.previous_destination, r.previous_arrival_delay) for r in rows] == [
+        (1, "AAA", None, None), (2, "CCC", "AAA", 5)]
+
+
+def test_causes_count_only_flights_with_minutes(spark, tmp_path):
+    late = lambda security, weather: dict(AIRLINE="XX", MONTH=1, SECURITY_DELAY=security, WEATHER_DELAY=weather)
+    rows = P.delay_cause_breakdown(spark, _flights(spark, tmp_path, [late(0, 20), late(10, 10), late(None, None)])).collect()
+    assert {r.cause: (r.flights, r.minutes, r.share) for r in rows} == {"SECURITY_DELAY": (1, 10, 0.25), "WEATHER_DELAY": (2, 30, 0.75)}

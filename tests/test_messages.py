@@ -114,3 +114,15 @@ def test_published_keyed_messages_decode_to_every_row(spark, sf_dir):
     back = E.unpack_keyed(log)
     assert back.count() == flights.count()
     assert back.where(F.col("envelope_key") != F.col("DAY_OF_WEEK").cast("string")).count() == 0
+
+
+def test_an_odd_part_loses_no_neighbour(spark):
+    """Made-up irregular messages: every object in a valid array is a record, and nothing else."""
+    values = ['[1,{"ts":1}]', '{"1":5,"2":[{"ts":2}]}', '{"1":[null,{"ts":3}]}', '\n[{"ts":4}]', "[{'ts':5}]", '[{"ts":6}] x', '{"1":[{"ts":7']
+    log = spark.createDataFrame([(0, i, bytearray(v.encode())) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    flat = {(r.offset, r.record_index, r.ts) for r in E.unpack_flat(log).collect()}
+    keyed = {(r.offset, r.envelope_key, r.ts) for r in E.unpack_keyed(log).collect()}
+    assert flat == {(0, 1, 1), (3, 0, 4)} and keyed == {(1, "2", 2), (2, "1", 3)}
+    text = F.col("value").cast("string")
+    kinds = log.select(E.message_kind(E.keyed_envelope(text), E.flat_envelope(text)).alias("k")).collect()
+    assert [r.k for r in kinds] == ["flat", "keyed", "keyed", "flat", "invalid", "invalid", "invalid"]

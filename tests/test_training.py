@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from delaylab.operators import features as FE
 from delaylab.operators import metrics as ME
+from delaylab.operators import models as M
 from delaylab.plans import training as P
 from delaylab.schema import MODEL_CATEGORICAL
+from delaylab.session import fresh_path
 from tests.oracle import assert_same
 
 WITH_SQL = ["split_train_test", "index_categories", "fit_feature_encoders", "confusion_counts",
@@ -126,18 +128,19 @@ def test_naive_bayes_closed_form(spark, small_dir):
             assert r.log_prob == pytest.approx(math.log(s[r.slot] + 1) - math.log(s.sum() + d))
 
 
-def test_leaf_rules_partition_training_rows(spark, sf_dir):
-    rules = P.tree_leaf_rules(spark, sf_dir).collect()
-    train = P.labelled_split(spark, sf_dir).where("split = 'train'")
-    assert sum(r.row_count for r in rules) == train.count()
-    for r in rules[:4]:
-        expr = r.rule.replace("!=", "<>")
-        parts = []
-        for cond in expr.split(" AND "):
-            col, op, val = cond.split(" ", 2)
-            parts.append(f"{col} {op} '{val}'" if not val.replace(".", "").lstrip("-").isdigit() else
-                         f"{col} {op} {val}")
-        assert train.where(" AND ".join(parts) if r.rule != "TRUE" else "true").count() == r.row_count
+def test_leaf_rules_count_the_models_own_leaves(spark, sf_dir):
+    """Each leaf's row count is the number of training rows that the model itself sends there."""
+    split = P.labelled_split(spark, sf_dir)
+    enc = P.encode(split, keep=P.KEPT + P.FOUR_LABELS)
+    model = M.decision_tree("binaryArrDelay").setLeafCol("leaf").fit(enc.train)
+    nodes = M.tree_nodes(model, fresh_path(spark, "leaf-test"))
+    layout = {r.slot: (r.column_name, r.value) for r in enc.layout.collect()}
+    rules = M.leaf_rule_table(enc.train, M.tree_leaf_rules(nodes, layout)).collect()
+    leaves = sorted(n["id"] for n in nodes if n["leftChild"] < 0)
+    own = {leaves[int(r.leaf)]: r["count"] for r in model.transform(enc.train).groupBy("leaf").count().collect()}
+    enc.release()
+    assert any("=" in r.rule and "<=" not in r.rule for r in rules)
+    assert {r.leaf: r.row_count for r in rules if r.row_count} == own
 
 
 def test_importances_sum_to_one(spark, sf_dir):
