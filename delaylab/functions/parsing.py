@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -35,11 +35,6 @@ def blank_to_null(text: Column) -> Column:
     return F.when(text != F.lit(""), text)
 
 
-def as_text(col: Column) -> Column:
-    """Value as text: integers in plain decimal, strings unchanged, NULL stays NULL."""
-    return col.cast("string")
-
-
 def type_fields(fields: Column, names: list[str], types: dict[str, str],
                 parse_int=strict_int, empty_strings_null: bool = True) -> list[Column]:
     """Select expressions typing an array of text fields by position."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from delaylab.operators.profiling import null_profile
 
@@ -74,8 +73,3 @@ def cleaning_audit(df: DataFrame, percent: float = 10) -> DataFrame:
         "column_name string, position int, null_before bigint, null_share double, dropped boolean, "
         "null_after bigint, rows_before bigint, rows_after bigint",
     )
-
-
-def null_after(df: DataFrame) -> DataFrame:
-    """NULL counts of a (cleaned) table, one row per column."""
-    return null_profile(df).select("column_name", F.col("null_count").alias("null_after"))

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylab.functions.labels import binary_label, season
+from delaylab.functions.labels import season
 from delaylab.schema import SPLIT_KEY_COLUMNS, SPLIT_SALT
 
 
@@ -147,6 +147,12 @@ def slot_layout(index: DataFrame, categorical: list[str], numeric: list[str]) ->
     return cats.unionByName(nums)
 
 
+def encoder_slots(encoder: PipelineModel, categorical: list[str], numeric: list[str]) -> list[tuple[int, str, str | None]]:
+    """Position, source column and category text of every slot that fitted encoders fill."""
+    slots = [(c, value) for c, values in zip(categorical, encoder.stages[0].labelsArray) for value in values]
+    return [(i, *slot) for i, slot in enumerate(slots + [(c, None) for c in numeric])]
+
+
 def sparse_parts(vector: Column) -> list[Column]:
     """Size, non-zero indices and their values of a feature vector, as plain columns."""
     arr = vector_to_array(vector)
@@ -170,17 +176,16 @@ def sparse_encoding(indexed: DataFrame, categorical: list[str], numeric: list[st
     entries, offset = [], 0
     for c, size in zip(categorical, sizes):
         idx = F.col(f"{c}__idx")
-        entries.append(F.struct(F.when(idx < size, (F.lit(offset) + idx).cast("int")).alias("i"),
-                                F.lit(1.0).alias("x")))
+        entries.append(F.when(idx < size, F.struct((F.lit(offset) + idx).cast("int").alias("i"), F.lit(1.0).alias("x"))))
         offset += size
     for j, c in enumerate(numeric):
         v = F.col(c).cast("double")
-        entries.append(F.struct(F.when(v != 0, F.lit(offset + j)).alias("i"), v.alias("x")))
-    kept = F.filter(F.array(*entries), lambda s: s["i"].isNotNull())
+        entries.append(F.when(v != 0, F.struct(F.lit(offset + j).alias("i"), v.alias("x"))))
+    kept = F.array_compact(F.array(*entries))
     return [
         F.lit(offset + len(numeric)).cast("int").alias("size"),
-        F.transform(kept, lambda s: s["i"]).alias("indices"),
-        F.transform(kept, lambda s: s["x"]).alias("values"),
+        kept["i"].alias("indices"),
+        kept["x"].alias("values"),
     ]
 
 
@@ -236,7 +241,3 @@ def label_index(df: DataFrame, labels: list[str]) -> DataFrame:
         F.col("column_name").alias("label_name"), F.col("value").cast("int").alias("value"),
         "frequency", F.col("category_index").alias("label_index"),
     )
-
-
-def delayed_label(delay: str = "ARRIVAL_DELAY") -> Column:
-    return binary_label(F.col(delay))

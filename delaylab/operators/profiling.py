@@ -72,49 +72,73 @@ def missing_summary(df: DataFrame, missing: str, value: str) -> DataFrame:
     )
 
 
-def numeric_summary(df: DataFrame, columns: list[str], exact: bool = False,
-                    accuracy: int = 1000) -> DataFrame:
-    """Count, mean, sample stddev, min, quartiles and max of each column, in one pass.
+def _value_groups(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per column and value, with ``upto``: the column's rows with that value or a smaller one.
 
-    Exact quartiles are discrete (the smallest value with at least p of the values at
-    or below it), kept as per-value counts so memory follows the distinct values, not
-    the rows. Approximate quartiles use a mergeable quantile sketch with relative
-    rank error ``1/accuracy``.
+    The running totals read the distinct values of one column at a time, never its rows.
     """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value")) for c in columns]))
+    counts = (
+        df.select(pairs.alias("p")).select("p.*").where(F.col("value").isNotNull())
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
+    ascending = Window.partitionBy("column_name").orderBy("value")
+    return counts.select(
+        "column_name", "value", "n", F.sum("n").over(ascending).alias("upto"), F.col("value").cast("double").alias("mean"),
+        F.lit(0.0).alias("variance"), F.col("value").alias("low"), F.col("value").alias("high"),
+    )
+
+
+def _sketch_groups(df: DataFrame, columns: list[str], size: int, groups: int = 64) -> DataFrame:
+    """A quantile sketch and moments per column and group of scan tasks, so that no task
+    merges the sketches of all scan tasks."""
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c)
-        if exact:
-            qs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)") for p in (0.25, 0.5, 0.75)]
-            quart = F.array(*qs)
-        else:
-            quart = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-        aggs += [
-            F.count(v).alias(f"_c{i}"),
-            F.avg(v).alias(f"_m{i}"),
-            F.stddev_samp(v).alias(f"_s{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            quart.alias(f"_q{i}"),
-            F.max(v).alias(f"_hi{i}"),
-        ]
-    agg = df.agg(*aggs)
-    return _rows_of(
-        agg,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_c{i}").alias("count"),
-                F.col(f"_m{i}").alias("mean"),
-                F.col(f"_s{i}").alias("stddev"),
-                F.col(f"_lo{i}").cast("int").alias("min"),
-                F.col(f"_q{i}")[0].cast("int").alias("q1"),
-                F.col(f"_q{i}")[1].cast("int").alias("median"),
-                F.col(f"_q{i}")[2].cast("int").alias("q3"),
-                F.col(f"_hi{i}").cast("int").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ],
+        v = F.col(c).cast("long")
+        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.var_pop(v).alias(f"_v{i}"), F.min(v).alias(f"_lo{i}"),
+                 F.max(v).alias(f"_hi{i}"), F.kll_sketch_agg_bigint(v, size).alias(f"_s{i}")]
+    merged = df.select(*columns, (F.spark_partition_id() % groups).alias("_group")).groupBy("_group").agg(*aggs)
+    return _rows_of(merged, [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"), F.col(f"_m{i}").alias("mean"),
+                 F.col(f"_v{i}").alias("variance"), F.col(f"_lo{i}").alias("low"), F.col(f"_hi{i}").alias("high"),
+                 F.col(f"_s{i}").alias("sketch"))
+        for i, c in enumerate(columns)
+    ]).where("n > 0")
+
+
+def _merged(groups: DataFrame, columns: list[str], quartiles: list[Column]) -> DataFrame:
+    """One row per column from groups of its rows; a column without values counts 0."""
+    whole = Window.partitionBy("column_name")
+    n, mean = F.col("n"), F.col("mean")
+    centred = groups.withColumn("total", F.sum(n).over(whole)).withColumn("centre", F.sum(n * mean).over(whole) / F.col("total"))
+    squares = F.sum(n * (F.col("variance") + F.pow(mean - F.col("centre"), F.lit(2))))
+    stats = centred.groupBy("column_name").agg(
+        F.sum(n).alias("n"), F.max("centre").alias("mean"), F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
+        F.min("low").cast("int").alias("min"), F.max("high").cast("int").alias("max"), F.array(*quartiles).alias("quartiles"),
     )
+    names = groups.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(stats, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+
+
+def _sketched(shares: list[float]) -> list[Column]:
+    return [F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(p)) for p in shares]
+
+
+def numeric_summary(df: DataFrame, columns: list[str], exact: bool = False, sketch_size: int = 2000) -> DataFrame:
+    """Count, mean, sample stddev, min, quartiles and max of each integer column, in one pass.
+
+    Exact quartiles are discrete (the smallest value with at least p of the values at
+    or below it), taken from the counts of distinct values. Approximate ones come from
+    quantile sketches; with the default size a rank is off by about 0.3% of the rows.
+    """
+    shares = [0.25, 0.5, 0.75]
+    if exact:
+        smallest = [F.min(F.when(F.col("upto") >= F.col("total") * p, F.col("value"))) for p in shares]
+        stats = _merged(_value_groups(df, columns), columns, smallest)
+    else:
+        stats = _merged(_sketch_groups(df, columns, sketch_size), columns, _sketched(shares))
+    quartiles = [F.col("quartiles")[i].cast("int").alias(name) for i, name in enumerate(["q1", "median", "q3"])]
+    return stats.select("column_name", F.col("n").alias("count"), "mean", "stddev", "min", *quartiles, "max")
 
 
 def _column_value_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -137,35 +161,26 @@ def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return _column_value_pairs(df, columns).distinct()
 
 
-def suggest_bins(df: DataFrame, columns: list[str], exact: bool = False,
-                 accuracy: int = 1000) -> DataFrame:
+def _interpolated(share: float) -> Column:
+    """The quantile between the two values around its rank, from counts of distinct values."""
+    rank = (F.col("total") - 1) * share
+    below, above = (F.min(F.when(F.col("upto") > r, F.col("value"))) for r in (F.floor(rank), F.ceil(rank)))
+    return below + (above - below) * F.max(rank - F.floor(rank))
+
+
+def suggest_bins(df: DataFrame, columns: list[str], exact: bool = False, sketch_size: int = 2000) -> DataFrame:
     """Freedman-Diaconis bin width ``2 * IQR * n^(-1/3)`` and bin count per column.
 
     Exact quartiles interpolate linearly between order statistics; approximate ones
-    come from a quantile sketch. Width and count are NULL when the IQR is 0.
+    come from quantile sketches. Width and count are NULL when the IQR is 0.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        q = (F.percentile(v, [0.25, 0.75]) if exact
-             else F.percentile_approx(v, [0.25, 0.75], accuracy).cast("array<double>"))
-        aggs += [F.count(v).alias(f"_n{i}"), q.alias(f"_q{i}"),
-                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-    agg = df.agg(*aggs)
-    rows = _rows_of(
-        agg,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_n{i}").alias("n"),
-                F.col(f"_q{i}")[0].cast("double").alias("q1"),
-                F.col(f"_q{i}")[1].cast("double").alias("q3"),
-                F.col(f"_lo{i}").cast("int").alias("min"),
-                F.col(f"_hi{i}").cast("int").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ],
-    )
+    shares = [0.25, 0.75]
+    if exact:
+        stats = _merged(_value_groups(df, columns), columns, [_interpolated(p) for p in shares])
+    else:
+        stats = _merged(_sketch_groups(df, columns, sketch_size), columns, _sketched(shares))
+    quartiles = [F.col("quartiles")[i].cast("double").alias(name) for i, name in enumerate(["q1", "q3"])]
+    rows = stats.select("column_name", "n", *quartiles, "min", "max")
     iqr = F.col("q3") - F.col("q1")
     width = F.when(iqr != 0, F.lit(2.0) * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3)))
     return rows.select(

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from delaylab.schema import (
     STREAM_CATEGORICAL,
     STREAM_NUMERIC,
 )
-from delaylab.session import ensure_checkpoint_dir, fresh_path
+from delaylab.session import fresh_path
 from delaylab.sources.tables import read_table
 
 KEPT = FLIGHT_NAMES[:25]
@@ -49,19 +50,10 @@ class Encoded:
     """Encoders fitted on training rows and the encoded sides (persisted)."""
 
     encoder: PipelineModel
-    train_rows: DataFrame
-    categorical: list[str]
-    numeric: list[str]
     train: DataFrame
     test: DataFrame
     encoded: DataFrame
 
-    @property
-    def layout(self) -> DataFrame:
-        """The slot layout, computed only when a report needs it."""
-        index = FE.category_index(self.train_rows, self.categorical)
-        return FE.slot_layout(index, self.categorical, self.numeric)
-
     def release(self) -> None:
         self.encoded.unpersist()
 
@@ -81,7 +73,7 @@ def encode(split: DataFrame, categorical: list[str] = MODEL_CATEGORICAL,
     encoded = encoder.transform(split).select("split", "features", *keep)
     encoded = encoded.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test")
-    return Encoded(encoder, train_rows, categorical, numeric, train, test, encoded)
+    return Encoded(encoder, train, test, encoded)
 
 
 def split_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,11 +113,14 @@ FROM c
 
 
 def fit_feature_encoders(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit the feature encoders on training rows, save them, and report every slot."""
+    """Fit the feature encoders on training rows, save them (``df.model_path``), and report every slot."""
     train = labelled_split(spark, sf_dir).where(F.col("split") == "train")
     encoder = FE.fit_features(train, MODEL_CATEGORICAL, MODEL_NUMERIC)
-    encoder.write().overwrite().save(model_path or fresh_path(spark, "feature-encoders"))
-    return FE.slot_layout(FE.category_index(train, MODEL_CATEGORICAL), MODEL_CATEGORICAL, MODEL_NUMERIC)
+    model_path = model_path or fresh_path(spark, "feature-encoders")
+    encoder.write().overwrite().save(model_path)
+    slots = FE.slot_layout(FE.category_index(train, MODEL_CATEGORICAL), MODEL_CATEGORICAL, MODEL_NUMERIC)
+    slots.model_path = model_path
+    return slots
 
 
 FIT_FEATURE_ENCODERS_SQL = f"""WITH idx AS ({INDEX_CATEGORIES_SQL}),
@@ -249,28 +244,51 @@ def _auc(model, test: DataFrame, label: str) -> float | None:
     return ME.roc_auc_value(scored, label, "probability")
 
 
-def fit_decision_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A depth-5 Gini tree per binary label on training rows, with held-out AUC."""
+ESTIMATORS = {"decision_tree": MO.decision_tree, "boosted_trees": MO.boosted_trees, "naive_bayes": MO.naive_bayes}
+LOADERS = {"decision_tree": DecisionTreeClassificationModel, "boosted_trees": GBTClassificationModel}
+
+
+def _fit_and_save(enc: Encoded, labels: dict[str, list[str]], model_dir: str) -> dict[tuple[str, str], object]:
+    """Fits each kind of model for its labels and saves all of them with their encoders."""
+    models = MO.fit_all(enc.train, {(kind, lab): ESTIMATORS[kind](lab) for kind in labels for lab in labels[kind]})
+    enc.encoder.write().overwrite().save(f"{model_dir}/encoders")
+    for (kind, lab), model in models.items():
+        model.write().overwrite().save(f"{model_dir}/{kind}_{lab}")
+    return models
+
+
+def fit_decision_tree(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A depth-5 Gini tree per binary label on training rows, with held-out AUC.
+
+    The models and their encoders are saved under ``model_dir`` (``df.model_dir``), from
+    where the reports can load them.
+    """
     enc = encode(labelled_split(spark, sf_dir))
+    model_dir = model_dir or fresh_path(spark, "decision-trees")
     try:
-        models = MO.fit_all(enc.train, {lab: MO.decision_tree(lab) for lab in BINARY_LABELS})
+        models = _fit_and_save(enc, {"decision_tree": BINARY_LABELS}, model_dir)
         n_test = enc.test.count()
-        rows = [(lab, m.depth, (m.numNodes + 1) // 2, _auc(m, enc.test, lab), n_test) for lab, m in models.items()]
+        rows = [(lab, m.depth, (m.numNodes + 1) // 2, _auc(m, enc.test, lab), n_test) for (_, lab), m in models.items()]
     finally:
         enc.release()
-    return spark.createDataFrame(rows, "label_name string, depth int, leaves int, auc double, test_rows bigint")
+    out = spark.createDataFrame(rows, "label_name string, depth int, leaves int, auc double, test_rows bigint")
+    out.model_dir = model_dir
+    return out
 
 
-def fit_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten rounds of boosted depth-5 trees per binary label, with held-out AUC."""
+def fit_boosted_trees(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Ten rounds of boosted depth-5 trees per binary label, with held-out AUC; saved like the trees."""
     enc = encode(labelled_split(spark, sf_dir))
+    model_dir = model_dir or fresh_path(spark, "boosted-trees")
     try:
-        models = MO.fit_all(enc.train, {lab: MO.boosted_trees(lab) for lab in BINARY_LABELS})
+        models = _fit_and_save(enc, {"boosted_trees": BINARY_LABELS}, model_dir)
         n_test = enc.test.count()
-        rows = [(lab, m.getNumTrees, _auc(m, enc.test, lab), n_test) for lab, m in models.items()]
+        rows = [(lab, m.getNumTrees, _auc(m, enc.test, lab), n_test) for (_, lab), m in models.items()]
     finally:
         enc.release()
-    return spark.createDataFrame(rows, "label_name string, rounds int, auc double, test_rows bigint")
+    out = spark.createDataFrame(rows, "label_name string, rounds int, auc double, test_rows bigint")
+    out.model_dir = model_dir
+    return out
 
 
 def fit_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -287,60 +305,55 @@ def fit_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "label_name string, class int, slot int, log_prob double")
 
 
-def _arrival_models(spark: SparkSession, sf_dir: str, keep_rows: bool = False):
-    split = labelled_split(spark, sf_dir)
-    enc = encode(split, keep=(KEPT + FOUR_LABELS) if keep_rows else FOUR_LABELS)
-    models = MO.fit_all(enc.train, {"decision_tree": MO.decision_tree("binaryArrDelay"),
-                                    "boosted_trees": MO.boosted_trees("binaryArrDelay")})
-    return enc, models
-
-
-def predict_held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Held-out rows scored by the arrival tree and boosted trees (score, probability, class)."""
-    enc, models = _arrival_models(spark, sf_dir, keep_rows=True)
-    parts = []
-    for name, m in models.items():
-        scored = MO.class_one(m, enc.test)
-        parts.append(scored.select(F.lit(name).alias("model"), *KEPT,
-                                   F.col("binaryArrDelay").alias("label"), "raw_score", "probability", "prediction"))
-    path = fresh_path(spark, "held-out-predictions")
-    parts[0].unionByName(parts[1]).write.parquet(path)
-    enc.release()
-    return spark.read.parquet(path)
-
-
-def feature_importance(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
-    """Slot importances of the arrival tree and boosted trees, ranked, top three flagged."""
-    enc, models = _arrival_models(spark, sf_dir)
+def _arrival_models(spark: SparkSession, sf_dir: str, kinds: list[str]) -> str:
+    """Fits models of the arrival label and returns the folder that they are saved in."""
+    enc = encode(labelled_split(spark, sf_dir))
+    model_dir = fresh_path(spark, "arrival-models")
     try:
-        layout = enc.layout
-        parts = [MO.feature_importance(m, layout, k).select(F.lit(name).alias("model"), "*")
-                 for name, m in models.items()]
-        rows = [tuple(r) for p in parts for r in p.collect()]
+        _fit_and_save(enc, {kind: ["binaryArrDelay"] for kind in kinds}, model_dir)
     finally:
         enc.release()
+    return model_dir
+
+
+def _saved_slots(model_dir: str) -> list[tuple]:
+    return FE.encoder_slots(PipelineModel.load(f"{model_dir}/encoders"), MODEL_CATEGORICAL, MODEL_NUMERIC)
+
+
+def predict_held_out(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out rows scored by the arrival tree and boosted trees (score, probability, class).
+
+    Both models come from ``model_dir``, as ``train_delay_classifiers`` saves them; without
+    it they are fitted first. So it is with the two reports below.
+    """
+    model_dir = model_dir or _arrival_models(spark, sf_dir, list(LOADERS))
+    test = labelled_split(spark, sf_dir).where(F.col("split") == "test")
+    scored = PipelineModel.load(f"{model_dir}/encoders").transform(test)
+    for kind, loader in LOADERS.items():
+        by_model = MO.class_one(loader.load(f"{model_dir}/{kind}_binaryArrDelay"), scored)
+        found = F.struct(F.lit(kind).alias("model"), "raw_score", "probability", "prediction")
+        scored = by_model.withColumn(kind, found).drop("raw_score", "probability", "prediction")
+    rows = scored.select(*KEPT, F.col("binaryArrDelay").alias("label"), F.explode(F.array(*LOADERS)).alias("by"))
+    return rows.select("by.model", *KEPT, "label", "by.raw_score", "by.probability", "by.prediction")
+
+
+def feature_importance(spark: SparkSession, sf_dir: str, k: int = 3, model_dir: str | None = None) -> DataFrame:
+    """Slot importances of the arrival tree and boosted trees, ranked, top three flagged."""
+    model_dir = model_dir or _arrival_models(spark, sf_dir, list(LOADERS))
+    slots = _saved_slots(model_dir)
+    rows = [(kind, *row) for kind, loader in LOADERS.items()
+            for row in MO.feature_importance(loader.load(f"{model_dir}/{kind}_binaryArrDelay"), slots, k)]
     return spark.createDataFrame(
         rows, "model string, slot int, column_name string, value string, importance double, rank int, top boolean"
     )
 
 
-def _layout_map(layout: DataFrame) -> dict[int, tuple]:
-    return {r.slot: (r.column_name, r.value) for r in layout.collect()}
-
-
-def tree_leaf_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tree_leaf_rules(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """The arrival decision tree as leaves with rule, prediction and training row count."""
-    split = labelled_split(spark, sf_dir)
-    enc = encode(split)
-    try:
-        tree = MO.fit_all(enc.train, {"t": MO.decision_tree("binaryArrDelay")})["t"]
-        nodes = MO.tree_nodes(tree, fresh_path(spark, "decision-tree"))
-        rules = MO.tree_leaf_rules(nodes, _layout_map(enc.layout))
-        table = MO.leaf_rule_table(split.where(F.col("split") == "train"), rules)
-        rows = [tuple(r) for r in table.collect()]
-    finally:
-        enc.release()
-    return spark.createDataFrame(rows, "leaf int, rule string, prediction double, row_count bigint")
+    model_dir = model_dir or _arrival_models(spark, sf_dir, ["decision_tree"])
+    layout = {slot: (column, value) for slot, column, value in _saved_slots(model_dir)}
+    rules = MO.tree_leaf_rules(MO.tree_nodes(spark, f"{model_dir}/decision_tree_binaryArrDelay"), layout)
+    return MO.leaf_rule_table(labelled_split(spark, sf_dir).where(F.col("split") == "train"), rules)
 
 
 def train_delay_classifiers(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -356,17 +369,9 @@ def train_delay_classifiers(spark: SparkSession, sf_dir: str, model_dir: str | N
     model_dir = model_dir or fresh_path(spark, "delay-models")
     rows = []
     try:
-        estimators = {}
-        for lab in BINARY_LABELS:
-            estimators[("decision_tree", lab)] = MO.decision_tree(lab)
-            estimators[("boosted_trees", lab)] = MO.boosted_trees(lab)
-        for lab in BAND_LABELS:
-            estimators[("naive_bayes", lab)] = MO.naive_bayes(lab)
-        models = MO.fit_all(enc.train, estimators)
-        enc.encoder.write().overwrite().save(f"{model_dir}/encoders")
+        models = _fit_and_save(enc, {"decision_tree": BINARY_LABELS, "boosted_trees": BINARY_LABELS, "naive_bayes": BAND_LABELS}, model_dir)
         n_test = enc.test.count()
         for (kind, lab), m in models.items():
-            m.write().overwrite().save(f"{model_dir}/{kind}_{lab}")
             if kind == "naive_bayes":
                 pred = m.transform(enc.test).select(F.col(lab).alias("y"), F.col("prediction").alias("p"))
                 mc = ME.multiclass_metrics(pred, "y", "p").first()
@@ -392,28 +397,23 @@ def train_and_save_stream_model(spark: SparkSession, sf_dir: str, model_path: st
     split = FE.split_rows(cleaned_flights(spark, sf_dir)).withColumn(
         "DELAYED", binary_label(F.col("ARRIVAL_DELAY")).cast("double"))
     path = model_path or fresh_path(spark, "stream-model")
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test").withColumn("_row", F.monotonically_increasing_id())
-    # Row ids are pinned by a checkpoint so both models score the very same rows.
-    ensure_checkpoint_dir(spark)
-    test = test.checkpoint(eager=True)
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = MO.stream_model(STREAM_CATEGORICAL, STREAM_NUMERIC, "DELAYED").fit(train)
+    finally:
+        train.unpersist()
+    fitted.write().overwrite().save(path)
+    prob = ME.class_one_probability(F.col("probability"))
+    features = ["DELAYED", *STREAM_CATEGORICAL, *STREAM_NUMERIC]
+    scored = fitted.transform(test.select(*features)).select(*features, prob.alias("fitted"))
+    both = PipelineModel.load(path).transform(scored).select("DELAYED", "fitted", prob.alias("reloaded"))
+    both.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fitted = MO.stream_model(STREAM_CATEGORICAL, STREAM_NUMERIC, "DELAYED").fit(train)
-        finally:
-            train.unpersist()
-        fitted.write().overwrite().save(path)
-        reloaded = PipelineModel.load(path)
-        prob = ME.class_one_probability(F.col("probability"))
-        a = fitted.transform(test).select("_row", prob.alias("p_mem"))
-        b = reloaded.transform(test).select("_row", "DELAYED", prob.alias("p_load"))
-        both = a.join(b, "_row")
-        agg = both.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col("p_mem") != F.col("p_load")).alias("diff")).first()
-        auc = ME.roc_auc_value(b, "DELAYED", "p_load")
+        agg = both.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fitted") != F.col("reloaded")).alias("diff")).first()
+        auc = ME.roc_auc_value(both, "DELAYED", "reloaded")
     finally:
-        test.unpersist()
+        both.unpersist()
     return spark.createDataFrame([(agg["n"], auc, agg["diff"] == 0)], "test_rows bigint, auc double, identical boolean")
 
 

@@ -34,18 +34,20 @@ def read_messages(spark: SparkSession, source: str | dict, stream: bool = False,
 
 
 def write_messages(messages: DataFrame, target: str | dict, topic: str = "flight-records") -> None:
-    """Publish messages (``value`` and optional ``key``), in batch order, without a key.
+    """Publish the values of ``messages`` without a key, in the order of ``offset``.
 
-    To a folder, messages are appended as Parquet rows with the log's columns; to Kafka
-    they are written with the connector, which fails the job on a failed send rather
-    than skipping it.
+    To Kafka they are written with the connector, which numbers and stamps them itself and
+    fails the job on a failed send rather than skipping it. A folder must be new: it
+    becomes a log of one partition, with each message's own ``offset`` and ``timestamp``.
     """
-    out = messages.select(
-        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-    )
+    value, no_key = F.col("value").cast("binary").alias("value"), F.lit(None).cast("binary").alias("key")
     if isinstance(target, dict):
         opts = dict(target)
         opts.setdefault("topic", topic)
-        out.write.format("kafka").options(**opts).save()
+        messages.orderBy("offset").select(no_key, value).write.format("kafka").options(**opts).save()
         return
-    out.withColumn("topic", F.lit(topic)).write.mode("append").parquet(target)
+    log = messages.select(
+        no_key, value, F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long"),
+        "timestamp", F.lit(0).alias("timestampType"),
+    )
+    log.orderBy("offset").write.parquet(target)

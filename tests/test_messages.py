@@ -12,6 +12,8 @@ from delaylab.functions import envelopes as E
 from delaylab.operators import messages as M
 from delaylab.operators import ordered as O
 from delaylab.plans import messages as P
+from delaylab.plans.streams import archive_message_stream
+from delaylab.schema import MESSAGE_SCHEMA
 from tests.oracle import assert_same
 
 WITH_SQL = [
@@ -116,6 +118,36 @@ def test_published_keyed_messages_decode_to_every_row(spark, sf_dir):
     assert back.where(F.col("envelope_key") != F.col("DAY_OF_WEEK").cast("string")).count() == 0
 
 
+def test_a_published_log_is_read_back_as_a_stream(spark, small_dir, tmp_path):
+    flights = spark.read.parquet(f"{small_dir}/flights.parquet")
+    published = P.publish_flight_messages(spark, small_dir, str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert [r.offset for r in log.orderBy("offset").collect()] == list(range(published.count()))
+    assert log.where("partition <> 0 or timestamp is null").count() == 0
+
+    back = archive_message_stream(spark, small_dir, source=str(tmp_path / "log"))
+    assert (back.undecodable, back.other_fields) == (0, 0)
+    as_sent = lambda df: df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in flights.columns])
+    assert as_sent(flights).exceptAll(as_sent(back)).count() == 0 and back.count() == flights.count()
+
+
+def test_archive_reports_unknown_field_names(spark, small_dir, tmp_path):
+    """Made-up messages: a misspelt field, a proper record, and text that is no JSON."""
+    values = ['{"1":[{"ARRIVAL_DELAI":"5","ts":1}]}', '{"1":[{"ARRIVAL_DELAY":"5","ts":1}]}', "none"]
+    spark.createDataFrame([(None, bytearray(v.encode()), "t", 0, i, None, 0) for i, v in enumerate(values)],
+                          MESSAGE_SCHEMA).write.parquet(str(tmp_path / "log"))
+    back = archive_message_stream(spark, small_dir, source=str(tmp_path / "log"))
+    assert (back.count(), back.undecodable, back.other_fields) == (2, 1, 1)
+
+
+def test_unpacking_counts_undecodable_messages(spark, sf_dir):
+    invalid = next(r.messages for r in P.message_decode_audit(spark, sf_dir).collect() if r.kind == "invalid")
+    for job in (P.unpack_keyed_messages, P.unpack_flat_messages):
+        records = job(spark, sf_dir)
+        records.collect()
+        assert records.observation.get["undecodable"] == invalid
+
+
 def test_an_odd_part_loses_no_neighbour(spark):
     """Made-up irregular messages: every object in a valid array is a record, and nothing else."""
     values = ['[1,{"ts":1}]', '{"1":5,"2":[{"ts":2}]}', '{"1":[null,{"ts":3}]}', '\n[{"ts":4}]', "[{'ts':5}]", '[{"ts":6}] x', '{"1":[{"ts":7']

@@ -68,7 +68,11 @@ def test_numeric_summary_approx_within_rank_error(spark, sf_dir):
 
 
 def test_suggest_bins_approx_consistent(spark, sf_dir):
+    cleaned = P.cleaned_flights(spark, sf_dir)
     for r in P.suggest_bins_approx(spark, sf_dir).collect():
+        for share, q in ((0.25, r.q1), (0.75, r.q3)):
+            below, upto = (cleaned.where(F.col(r.column_name) < q).count(), cleaned.where(F.col(r.column_name) <= q).count())
+            assert below <= (share + 0.01) * r.n and upto >= (share - 0.01) * r.n
         assert r.iqr == r.q3 - r.q1
         assert abs(r.bin_width - 2 * r.iqr * r.n ** (-1 / 3)) < 1e-9
         assert r.bin_count == round((r["max"] - r["min"]) / r.bin_width)
@@ -98,3 +102,13 @@ def test_month_partitions_are_physical(spark, sf_dir):
 def test_partition_sizes_cover_all_rows(spark, sf_dir):
     rows = P.partition_sizes(spark, sf_dir).collect()
     assert sum(r.row_count for r in rows) == spark.read.parquet(f"{sf_dir}/flights.parquet").count()
+
+
+def test_summaries_of_columns_without_values(spark):
+    df = spark.createDataFrame([(1, None), (4, None), (None, None)], "a int, b int")
+    for exact in (True, False):
+        rows = {r.column_name: r for r in Q.numeric_summary(df, ["a", "b"], exact).collect()}
+        assert (rows["a"]["count"], rows["a"].mean, rows["a"].q1, rows["a"].q3, rows["a"]["min"], rows["a"]["max"]) == (2, 2.5, 1, 4, 1, 4)
+        assert rows["b"]["count"] == 0 and rows["b"].median is None and rows["b"].stddev is None
+        empty = Q.numeric_summary(df.limit(0), ["a"], exact).collect()
+        assert len(empty) == 1 and empty[0]["count"] == 0

@@ -132,9 +132,11 @@ def test_leaf_rules_count_the_models_own_leaves(spark, sf_dir):
     """Each leaf's row count is the number of training rows that the model itself sends there."""
     split = P.labelled_split(spark, sf_dir)
     enc = P.encode(split, keep=P.KEPT + P.FOUR_LABELS)
+    path = fresh_path(spark, "leaf-test")
     model = M.decision_tree("binaryArrDelay").setLeafCol("leaf").fit(enc.train)
-    nodes = M.tree_nodes(model, fresh_path(spark, "leaf-test"))
-    layout = {r.slot: (r.column_name, r.value) for r in enc.layout.collect()}
+    model.write().save(path)
+    nodes = M.tree_nodes(spark, path)
+    layout = {slot: (column, value) for slot, column, value in FE.encoder_slots(enc.encoder, MODEL_CATEGORICAL, P.MODEL_NUMERIC)}
     rules = M.leaf_rule_table(enc.train, M.tree_leaf_rules(nodes, layout)).collect()
     leaves = sorted(n["id"] for n in nodes if n["leftChild"] < 0)
     own = {leaves[int(r.leaf)]: r["count"] for r in model.transform(enc.train).groupBy("leaf").count().collect()}
@@ -152,6 +154,27 @@ def test_importances_sum_to_one(spark, sf_dir):
             [r.slot for r in sorted(mine, key=lambda r: (-r.importance, r.slot))][:3]
 
 
+def test_reports_load_the_models_that_the_training_job_saved(spark, sf_dir):
+    model_dir = fresh_path(spark, "trained")
+    trained = {(r.model, r.label_name): r for r in P.train_delay_classifiers(spark, sf_dir, model_dir).collect()}
+    assert len(trained) == 6 and trained["naive_bayes", "multiClassArrDelay"].accuracy > 0.4
+
+    scored = P.predict_held_out(spark, sf_dir, model_dir)
+    assert scored.columns == ["model", *P.KEPT, "label", "raw_score", "probability", "prediction"]
+    for kind in ("decision_tree", "boosted_trees"):
+        own = scored.where(F.col("model") == kind)
+        expected = trained[kind, "binaryArrDelay"]
+        assert own.count() == expected.test_rows
+        assert ME.roc_auc_value(own, "label", "probability") == pytest.approx(expected.auc, abs=1e-9)
+
+    leaves = P.tree_leaf_rules(spark, sf_dir, model_dir).collect()
+    assert sum(r.row_count for r in leaves) == P.labelled_split(spark, sf_dir).where("split = 'train'").count()
+    used = {name for r in leaves for name in P.KEPT if f"{name} " in r.rule}
+    important = {r.column_name for r in P.feature_importance(spark, sf_dir, model_dir=model_dir).collect()
+                 if r.model == "decision_tree" and r.importance > 0}
+    assert used and used <= important | {"MONTH"}
+
+
 def test_saved_stream_model_scores_identically(spark, sf_dir):
     r = P.train_and_save_stream_model(spark, sf_dir).first()
     assert r.identical and r.auc >= 0.70 and r.test_rows > 0
