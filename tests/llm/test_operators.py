@@ -193,6 +193,14 @@ def test_common_lines_go_and_depleted_documents_fail(spark, odd_rows, nothing):
     assert line_rules.judge_documents(odd_rows).count() == 3 and line_rules.judge_documents(nothing).count() == 0
 
 
+def test_documents_of_one_template_count_each(spark):
+    menu = "\n".join(f"menu entry {i}" for i in range(20))
+    rows = [(i, f"{menu}\nown line {i}", "a") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {x.n_lines_removed for x in line_rules.judge_documents(docs, max_documents=11).collect()} == {20}
+    assert {x.n_lines_removed for x in line_rules.judge_documents(docs, max_documents=12).collect()} == {0}
+
+
 def test_host_and_path(spark):
     urls = {None: ("", ""), "no host": ("", ""), "http://A.org": ("a.org", ""), "x://É.Com/p?q#r": ("É.com".replace("É", "É"), "/p"), "a://b://c/d#e": ("b:", "//c/d")}
     found = hosts.with_host_and_path(spark.createDataFrame([(x,) for x in urls], "url string")).collect()
