@@ -26,8 +26,20 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*[0-9])[A-Za-z0-9_]{24,200}(?![A-Za-z0-9_])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+#: Characters of an IBAN, spaces aside, and the countries whose IBANs have as many.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_REST = r"(?: ?[A-Z0-9]){%s}(?![A-Za-z0-9])"
+_IBAN_RESTS = {country: re.compile(_REST % (n - 4)) for n, countries in _IBAN_LENGTHS.items() for country in countries.split()}
+_OTHER_IBAN_REST = re.compile(_REST % "11,30")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*[0-9])[A-Za-z0-9_]{24,}(?![A-Za-z0-9_])")
 _SECRET_WORDS = re.compile(r"(?i)token|secret|password|passwd|api.?key|credential|bearer")
 _HARMLESS_WORDS = re.compile(r"(?i)sha-?[0-9]+|md5|checksum|commit|example")
 _ANY = re.compile("[0-9@]")
@@ -56,7 +68,8 @@ def find_spans(text: str | None) -> list[Span]:
     """The personal data of one text by kind, then place, in characters with an exclusive end.
 
     Within a kind spans don't overlap. A proposed span that fails its check is dropped and
-    the search goes on behind it. The time is linear in the text's length.
+    the search goes on behind it, or for an IBAN at the next word. The time is linear in the
+    text's length.
     """
     if not text or not _ANY.search(text):
         return []
@@ -85,15 +98,24 @@ def _numbers(text: str) -> Iterator[Span]:
     for match in _PHONE.finditer(text):
         if 8 <= sum(x.isdigit() for x in match[0]) <= 15:
             yield Span("phone", *match.span(), 0.8)
-    for match in _IBAN.finditer(text):
-        if passes_mod97(match[0].replace(" ", "")):
-            yield Span("iban", *match.span(), 0.9)
+    yield from _ibans(text)
     for match in _SECRET.finditer(text):
         near = text[max(0, match.start() - NEARBY) : match.start()]
         score = 0.3 + 0.5 * bool(_SECRET_WORDS.search(near)) - 0.2 * bool(_HARMLESS_WORDS.search(near))
         yield Span("secret", *match.span(), score)
 
 
+def _ibans(text: str) -> Iterator[Span]:
+    """IBANs end at their country's length, whatever code or number follows after a space.
+    Those of countries without a known length take the longest stretch."""
+    free = 0
+    for match in _IBAN.finditer(text):
+        rest = _IBAN_RESTS.get(match[1], _OTHER_IBAN_REST).match(text, match.end())
+        if match.start() >= free and rest and passes_mod97((match[0] + rest[0]).replace(" ", "")):
+            free = rest.end()
+            yield Span("iban", match.start(), free, 0.9)
+
+
 _SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
 
 

@@ -232,6 +232,21 @@ def test_personal_data_spans():
     assert pii.redacted("to a@b.c!") == "to [email]!" and pii.redacted(None) is None and pii.find_spans("9" * 100_000) == []
 
 
+def test_ibans_end_at_their_countrys_length():
+    # All accounts and codes below are made up or taken from the format's public examples.
+    spaced, plain = "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"
+    listed = lambda text: [text[x.start : x.end] for x in pii.find_spans(text) if x.kind == "iban"]
+    assert listed(f"{spaced} BIC WESTGB2L") == listed(f"to AB12 {spaced} now") == [spaced]
+    assert listed(f"{plain} EUR 500") == [plain] and listed(f"{plain} {spaced} 7") == [plain, spaced]
+    assert listed("NO93 8601 1117 947 NOK 20") == ["NO93 8601 1117 947"] and listed(f"{plain}0") == []
+    assert pii.redacted(f"pay {spaced} BIC WESTGB2L") == "pay [iban] BIC WESTGB2L"
+
+
+def test_long_secrets_are_found_whole():
+    key = "made0up1" * 100  # made up
+    assert pii.redacted(f"token = {key}.") == "token = [secret]."
+
+
 def test_personal_data_tables(docs, odd_rows, nothing):
     assert pii.personal_data(docs).count() == len(ROWS) and pii.redact(docs).columns == docs.columns
     assert pii.redact(odd_rows).count() == 3 and pii.personal_data(nothing).count() == 0
