@@ -23,10 +23,13 @@ from delaylab.llm.bytetext import RollingHash, joined, mixed, stretches, texts_o
 Q = 8
 #: Longer items are looked for in passages of this many bytes, each half shared with the next.
 PASSAGE = 120
+#: Items are also looked for in shorter parts, one from every ``STEP`` bytes on. So any run of
+#: ``PART + STEP - 1`` bytes that a document copies holds a whole part.
+PART, STEP = 80, 6
 #: Edits allowed for each byte of a passage, and the fewest bytes that a passage can have for that.
 EDIT_SHARE, LEAST = 0.08, 32
 #: Characters of benchmark text that are searched for at once; more are taken in turns.
-BENCHMARK_CHARS = 1 << 22
+BENCHMARK_CHARS = 1 << 19
 
 _BAND = int(PASSAGE * EDIT_SHARE) + 1
 _MARKS = 22  # bits of the hash that say whether any passage holds a q-gram
@@ -49,15 +52,23 @@ class Passages(NamedTuple):
     marks: np.ndarray
 
 
+def _cuts(n: int) -> list[tuple[int, int]]:
+    """Where the passages of an item of ``n`` bytes begin and end."""
+    found = set()
+    for size, step in ((PASSAGE, PASSAGE // 2), (PART, STEP)):
+        last = max(0, n - size)
+        found |= {(start, min(n, start + size)) for start in (*range(0, last, step), last)}
+    return sorted(found)
+
+
 def passages(item_ids: list[int], texts: list[str]) -> Passages:
     items, rows = [], []
     for item, text in zip(item_ids, texts, strict=True):
         kept = _KEPT[np.frombuffer(text.encode(), np.uint8)]
         kept = kept[kept > 0]
-        last = max(0, len(kept) - PASSAGE)
-        for start in sorted({*range(0, last, PASSAGE // 2), last}) if len(kept) >= LEAST else []:
+        for start, end in _cuts(len(kept)) if len(kept) >= LEAST else []:
             items.append(item)
-            rows.append(kept[start : start + PASSAGE])
+            rows.append(kept[start:end])
     sizes = np.array([len(row) for row in rows], np.int64)
     padded = np.zeros((len(rows), PASSAGE), np.uint8)
     for i, row in enumerate(rows):
@@ -134,7 +145,10 @@ def _aligned(text: np.ndarray, start: np.ndarray, passage: np.ndarray, sizes: np
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item of which it holds a passage: ``doc_id``,
-    ``item_id`` and ``edits``, the fewest of any passage.
+    ``item_id`` and ``edits``, the fewest of any of the longest passages found.
+
+    A run of ``PART + STEP - 1`` letters and digits copied from an item is found wherever it
+    lies in the item, as are shorter items as a whole.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. Texts are
     searched whole. Null and empty texts hold nothing, and items with fewer than ``LEAST``
@@ -149,9 +163,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for turn in range(turns):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).collect()
         known = passages([row.item_id for row in rows], [row.text for row in rows])
-        part = columns.mapInArrow(_searching(known), "doc_id long, item_id long, edits long")
+        part = columns.mapInArrow(_searching(known), "doc_id long, item_id long, size long, edits long")
         found = part if found is None else found.unionByName(part)
-    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    best = F.min(F.struct(-F.col("size"), "edits"))
+    return found.groupBy("doc_id", "item_id").agg(best["edits"].alias("edits"))
 
 
 def _searching(known: Passages):
@@ -165,6 +180,7 @@ def _searching(known: Passages):
                 ends = np.clip(offsets[low + 1 : high + 1], begin, end) - begin
                 row, passage, edits = matches(data[begin:end], ends, known)
                 ids = pa.array(docs).take(pa.array(low + row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(known.items[passage]), pa.array(edits)], ["doc_id", "item_id", "edits"])
+                columns = [ids, *map(pa.array, (known.items[passage], known.sizes[passage], edits))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "size", "edits"])
 
     return search

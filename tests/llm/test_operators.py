@@ -167,6 +167,15 @@ def test_benchmark_passages_are_found_despite_edits(spark, odd_rows, nothing):
     assert contamination.contaminated(odd_rows, items.limit(0)).count() == 0
 
 
+def test_copied_parts_of_an_item_are_found_at_every_offset():
+    letters = np.random.default_rng(3).integers(97, 123, 400).astype(np.uint8)  # made up
+    item, other, run = letters[:200].tobytes().decode(), letters[200:].tobytes().decode(), 85
+    copies = [f"{other} {item[at : at + run]} {other}".encode() for at in range(len(item) - run + 1)]
+    ends = np.cumsum([len(text) for text in copies])
+    row, _, edits = contamination.matches(np.frombuffer(b"".join(copies), np.uint8), ends, contamination.passages([1], [item]))
+    assert set(row[edits == 0].tolist()) == set(range(len(copies)))
+
+
 def test_text_counts_match_a_plain_count(docs):
     for row in line_rules.with_text_counts(docs).collect():
         text = row.text or ""
