@@ -22,15 +22,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """One row of each group of near duplicates: that with the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` and are copies, one stays; if their texts differ, all do.
+    A row without ``doc_id`` stays if no row of its group has one, and then only one does.
+    """
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))  # doc_id alone can be null or repeated
+    groups = simhash.near_duplicates(docs.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = docs.select("key", "doc_id").join(groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    return docs.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    leaks = contamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    """Rows without any passage of the benchmark, each judged by its own text."""
+    docs = docs.withColumn("key", F.xxhash64("text"))
+    leaks = contamination.contaminated(docs.select(F.col("key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("key")), "key", "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
