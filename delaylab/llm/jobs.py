@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.llm import contamination, hosts, line_rules, packing, pii, quality, repeats, simhash, token_files, tokens
+from delaylab.llm import (
+    chat, contamination, hosts, line_rules, packing, pii, quality, repeats, search, simhash, token_files, tokens,
+)
 from delaylab.session import fresh_path
 from delaylab.sources.tables import read_table
 
@@ -108,3 +113,59 @@ def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
         F.sha2(listed(of(*basic)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def digest_conversations(formatted: DataFrame, template: chat.Template = chat.BRACKETS) -> DataFrame:
+    """What the stored pieces of each conversation say when read back: digests of its turns and of the text
+    that counts for the loss. Turns stream by in order, so a long conversation takes no more memory."""
+    schema = (
+        f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, "
+        "loss_sha256 string, formatted_chars long, n_problems long"
+    )
+    names = [x.split()[0] for x in schema.split(", ")]
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, done = None, []
+        for batch in batches:
+            kind = batch["conv_id"].type
+            for turn in batch.to_pylist():
+                if now is None or now["conv_id"] != turn["conv_id"]:
+                    done += [now] if now else []
+                    now = dict.fromkeys(names, 0) | {"conv_id": turn["conv_id"], "turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
+                role, text = template.turn(turn["segments"])
+                now["n_turns"] += 1
+                now["turns_sha256"].update(f"{role}\n{text}\n".encode())
+                learnt = "".join(template.unescaped(x["text"]) for x in turn["segments"] if x["loss"])
+                now["loss_chars"] += len(learnt)
+                now["loss_sha256"].update(learnt.encode())
+                now["formatted_chars"] += sum(len(x["text"]) for x in turn["segments"])
+                now["n_problems"] += turn["problem"] is not None
+            if done:
+                yield _digests(done, names, kind)
+                done = []
+        if now:
+            yield _digests([now], names, kind)
+
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return ordered.mapInArrow(digested, schema)
+
+
+def _digests(conversations: list[dict], names: list[str], id_kind: pa.DataType) -> pa.RecordBatch:
+    plain = lambda x: x.hexdigest() if hasattr(x, "hexdigest") else x
+    kinds = [id_kind, *[pa.string() if name.endswith("sha256") else pa.int64() for name in names[1:]]]
+    columns = [pa.array([plain(x[name]) for x in conversations], kind) for name, kind in zip(names, kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, names)
+
+
+def format_chats(spark: SparkSession, conversations: DataFrame) -> DataFrame:
+    """Formats all conversations, writes them, and reads back what each holds."""
+    path = fresh_path(spark, "chat")
+    chat.format_conversations(conversations).write.parquet(path)
+    return digest_conversations(spark.read.parquet(path))
+
+
+def rank_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    path = fresh_path(spark, "search-index")
+    search.write_index(read_table(spark, folder, "documents"), path)
+    return search.search(read_table(spark, folder, "benchmark"), path, k=20)
