@@ -75,7 +75,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences in padded batches, with the least padding for the buckets."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return packing.pack(tokens.with_token_counts(docs, _tokenizer()))
+    return packing.pack(tokens.with_token_counts(docs, _tokenizer(), end_ids=1))
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

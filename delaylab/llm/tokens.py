@@ -18,7 +18,9 @@ from delaylab.llm.bytetext import RollingHash, bound_batches, joined, slices
 #: Places for different words whose ids one process remembers.
 PLACES = 1 << 20
 #: Ids that it remembers; beyond them it starts anew.
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_IDS = 1 << 22
+#: Bytes of text that it encodes at once.
+ENCODED_BYTES = 1 << 19
 #: Lower-case words of letters that a tokenizer's normaliser leaves as they are.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
@@ -50,8 +52,7 @@ class Encoder:
         self._by_word = _parts_at_space(path)
         if not self._by_word:
             return
-        self._letters = Tokenizer.from_file(path)  # the same without the steps that plain words don't need
-        self._letters.normalizer = None
+        self._letters = Tokenizer(self._tokenizer.model)  # without the steps that plain words don't need
         self._letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
@@ -65,7 +66,7 @@ class Encoder:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         if self._by_word:
             data, offsets = joined(texts)
-            for low, high in slices(offsets):
+            for low, high in slices(offsets, ENCODED_BYTES):
                 found, n = self._words(data[offsets[low] : offsets[high]], offsets[low:high] - offsets[low])
                 ids.append(found)
                 counts.append(n)
@@ -75,11 +76,11 @@ class Encoder:
                 counts.append(np.array([len(ids[-1])]))
         return np.concatenate(ids), np.concatenate(counts)
 
-    def _forget(self) -> None:
+    def _forget(self, needed: int = 0) -> None:
         self._hashes = np.zeros(PLACES, np.uint64)
         self._begins, self._sizes = np.zeros(PLACES, np.int32), np.zeros(PLACES, np.int32)
         marks = [self._tokenizer.encode(x, add_special_tokens=False).ids for x in (".", ",")]
-        self._ids, self._used = np.zeros(REMEMBERED_IDS, np.int32), sum(map(len, marks))
+        self._ids, self._used = np.zeros(max(REMEMBERED_IDS, needed), np.int32), sum(map(len, marks))
         self._ids[: self._used] = sum(marks, [])
         self._mark_begins, self._mark_sizes = np.array([0, len(marks[0])], np.int32), np.array([*map(len, marks)], np.int32)
 
@@ -116,8 +117,8 @@ class Encoder:
             text, one = data.tobytes(), new[one]
             words = [text[a:b].decode() for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
             found, n = self._encoded(words)
-            if self._used + len(found) > REMEMBERED_IDS:
-                self._forget()
+            if self._used + len(found) > len(self._ids):
+                self._forget(2 * len(found))
                 return self._found(data, starts, ends)
             self._ids[self._used : self._used + len(found)] = found
             at = self._used + np.cumsum(n) - n
@@ -130,16 +131,16 @@ class Encoder:
         plain = np.array([_PLAIN.fullmatch(word) is not None for word in words])
         letters = [word for word, x in zip(words, plain, strict=True) if x]
         lines = [" ".join(letters[i : i + 1000]) for i in range(0, len(letters), 1000)]
-        found = [x.ids for x in self._letters.encode_batch_fast(lines, add_special_tokens=False)]
+        found = [self._letters.encode(x, add_special_tokens=False).ids for x in lines]  # one by one: each takes much memory
         ids = np.concatenate([np.array(x, np.int32) for x in [[], *found]])
         n = np.zeros(len(words), np.int64)
         n[plain] = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         if plain.all():
             return ids, n
-        rest = self._tokenizer.encode_batch_fast([word for word, x in zip(words, plain, strict=True) if not x], add_special_tokens=False)
-        n[~plain] = [len(x.ids) for x in rest]
+        rest = [self._tokenizer.encode(word, add_special_tokens=False).ids for word, x in zip(words, plain, strict=True) if not x]
+        n[~plain] = [len(x) for x in rest]
         out, at = np.zeros(n.sum(), np.int32), np.repeat(plain, n)
-        out[at], out[~at] = ids, np.concatenate([np.array(x.ids, np.int32) for x in rest])
+        out[at], out[~at] = ids, np.concatenate([np.array(x, np.int32) for x in rest])
         return out, n
 
 
@@ -158,13 +159,15 @@ def _parts_at_space(path: str) -> bool:
     return bool(drops and normal == ["NFC", "Replace", "Lowercase"] and parts["model"].get("end_of_word_suffix") == "</w>")
 
 
-def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+def with_token_counts(docs: DataFrame, tokenizer: str, end_ids: int = 0) -> DataFrame:
     """``docs`` with ``n_tokens``, the tokens of each whole ``text`` by a tokenizer file, without
-    special ones. All rows and other columns stay; a null text has none."""
+    special ones but for ``end_ids`` that are to end each document. All rows and other columns
+    stay; a null text has no tokens of its own."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(encoder(tokenizer).encode(texts)[1])
+            yield pa.array(encoder(tokenizer).encode(texts)[1] + end_ids)
 
     bound_batches(docs.sparkSession)
-    return docs.withColumn("n_tokens", F.arrow_udf(count, "long")(F.col("text").cast("string")))
+    once = F.arrow_udf(count, "long").asNondeterministic()  # else filters on the count would count again
+    return docs.withColumn("n_tokens", once(F.col("text").cast("string")))
