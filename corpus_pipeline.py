@@ -50,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents as token sequences in padded batches."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(tokens.with_token_counts(docs.select("doc_id", "text"), tokenizer))
+    return packing.pack(tokens.with_token_counts(docs.select("doc_id", "text"), tokenizer, end_ids=1))
 
 
 STAGES = [
