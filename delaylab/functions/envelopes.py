@@ -6,8 +6,8 @@ A message value is UTF-8 JSON in one of two envelopes:
 * flat: an array of records.
 
 A record carries the flight columns as JSON strings and ``ts``, event time in
-epoch seconds. Members and elements are first kept as JSON text and then parsed one by
-one, so an odd part loses no neighbour; what isn't an object is no record.
+epoch seconds. Members and elements are read as variants, each of a type of its own, so
+an odd part loses no neighbour; what isn't an object is no record.
 """
 
 from __future__ import annotations
@@ -20,11 +20,8 @@ from delaylab.functions.parsing import lenient_int
 from delaylab.functions.timefns import event_time
 from delaylab.schema import FLIGHT_NAMES, FLIGHT_TYPES, RECORD_SCHEMA
 
-# Members and elements are kept as JSON text.
-KEYED_TYPE = T.MapType(T.StringType(), T.StringType())
-KEYED_SHAPE = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
-FLAT_TYPE = T.ArrayType(T.StringType())
-STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+KEYED_TYPE, FLAT_TYPE = "map<string, variant>", "array<variant>"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def value_text(value: Column) -> Column:
@@ -34,29 +31,39 @@ def value_text(value: Column) -> Column:
 
 def _begins(text: Column, bracket: str) -> Column:
     """Whether the first character that isn't JSON white space is ``bracket``."""
-    return F.btrim(text, F.lit(" \t\r\n")).startswith(bracket)
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
-def _ends(text: Column, bracket: str) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n")).endswith(bracket)
+def whole_json(text: Column, kind: str) -> Column:
+    """``text`` read as JSON of a type, NULL unless all of it is one valid JSON value of that type.
+
+    ``from_json`` stops behind the first value. So the text is read as the first member of an
+    object, and counts only if the member behind it, the text's own hash, is reached too.
+    """
+    mark = F.xxhash64(text)
+    inside = F.concat(F.lit('{"value":'), text, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(inside, f"value {kind}, mark bigint", STRICT)
+    return F.try_element_at(F.filter(F.array(parsed), lambda x: x["mark"] == mark), F.lit(1))["value"]
 
 
 def keyed_envelope(text: Column) -> Column:
-    """Members of a keyed envelope as JSON text, NULL when the text is not a JSON object."""
-    return F.when(_begins(text, "{") & _ends(text, "}"), F.from_json(text, KEYED_TYPE, STRICT))
+    """Members of a keyed envelope in document order, NULL when the text is not a JSON object."""
+    return F.when(_begins(text, "{"), whole_json(text, KEYED_TYPE))
 
 
 def flat_envelope(text: Column) -> Column:
-    """Elements of a flat envelope as JSON text, NULL unless the text is a JSON array.
+    """Elements of a flat envelope, NULL unless the text is a JSON array."""
+    return F.when(_begins(text, "["), whole_json(text, FLAT_TYPE))
 
-    The bracket test keeps a lone object from being read as a one-element array.
-    """
-    return F.when(_begins(text, "[") & _ends(text, "]"), F.from_json(text, FLAT_TYPE, STRICT))
+
+def elements(member: Column) -> Column:
+    """The elements of a member, NULL unless it is an array."""
+    return F.try_variant_get(member, "$", FLAT_TYPE)
 
 
 def record_of(element: Column) -> Column:
-    """The record in an element's JSON text, NULL if the element is no object."""
-    return F.when(element.startswith("{"), F.from_json(element, RECORD_SCHEMA, STRICT))
+    """The record in an element, NULL if the element is no object."""
+    return F.try_variant_get(element, "$", RECORD_SCHEMA.simpleString())
 
 
 def message_kind(keyed: Column, flat: Column) -> Column:
@@ -78,23 +85,19 @@ def other_fields(value: Column) -> Column:
     """How many keyed messages hold a record with other field names than the flight columns
     and ``ts``, as an aggregate. Such fields would otherwise be read as NULL without notice."""
     names = F.array(*[F.lit(name) for name in [*FLIGHT_NAMES, "ts"]])
-    strange = lambda element: F.size(F.array_except(F.json_object_keys(element), names)) > 0
+    fields = lambda element: F.map_keys(F.try_variant_get(element, "$", KEYED_TYPE))
+    strange = lambda element: F.size(F.array_except(fields(element), names)) > 0
     members = F.map_values(keyed_envelope(value_text(value)))
-    return F.count_if(F.exists(members, lambda member: F.exists(flat_envelope(member), strange)))
+    return F.count_if(F.exists(members, lambda member: F.exists(elements(member), strange)))
 
 
 def keyed_records(keyed: Column) -> Column:
     """Array of (envelope_key, record) in document order of members, then array order."""
-    elements = lambda member: F.coalesce(flat_envelope(member), F.array().cast(FLAT_TYPE))
-    return F.flatten(
-        F.transform(
-            F.map_entries(keyed),
-            lambda e: F.transform(
-                F.filter(elements(e["value"]), lambda x: x.startswith("{")),
-                lambda x: F.struct(e["key"].alias("envelope_key"), record_of(x).alias("record")),
-            ),
-        )
+    in_member = lambda e: F.transform(
+        elements(e["value"]), lambda x: F.struct(e["key"].alias("envelope_key"), record_of(x).alias("record"))
     )
+    members = F.filter(F.transform(F.map_entries(keyed), in_member), lambda x: x.isNotNull())
+    return F.filter(F.flatten(members), lambda x: x["record"].isNotNull())
 
 
 def typed_record_columns(record: Column) -> list[Column]:
@@ -140,15 +143,37 @@ def unpack_flat(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     )
 
 
+def unpack_elements(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per object in either envelope: ``record_index``, ``envelope_key`` (NULL in a flat
+    array) and ``element``, the object as a variant with whatever fields it has."""
+    keep = keep if keep is not None else ["partition", "offset"]
+    text = value_text(F.col("value"))
+    parsed = messages.select(*keep, keyed_envelope(text).alias("_env"), flat_envelope(text).alias("_arr"))
+    pair = lambda key, element: F.struct(key.alias("envelope_key"), element.alias("element"))
+    members = F.transform(F.map_entries("_env"), lambda e: F.transform(elements(e["value"]), lambda x: pair(e["key"], x)))
+    keyed = F.flatten(F.filter(members, lambda x: x.isNotNull()))
+    flat = F.transform("_arr", lambda x: pair(F.lit(None).cast("string"), x))
+    found = parsed.select(*keep, F.posexplode(F.coalesce(keyed, flat)).alias("record_index", "_r"))
+    is_object = F.try_variant_get("_r.element", "$", KEYED_TYPE).isNotNull()
+    return found.where(is_object).select(*keep, F.col("record_index").cast("int").alias("record_index"), "_r.*")
+
+
+def unpack_all(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per record of either envelope; ``envelope_key`` is NULL in a flat array."""
+    keep = keep if keep is not None else ["partition", "offset"]
+    found = unpack_elements(messages, keep).withColumn("_r", record_of(F.col("element")))
+    return found.select(*keep, "record_index", "envelope_key", *typed_record_columns(F.col("_r")))
+
+
 def size_or_zero(arr: Column) -> Column:
     """Array length, 0 for a NULL array (whatever the legacy size-of-NULL setting)."""
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
 
-def key_counts(text: Column, keys: list[str]) -> list[Column]:
+def key_counts(keyed: Column, keys: list[str]) -> list[Column]:
     """Per key, the length of its member array in a keyed envelope, else 0."""
-    shape = F.from_json(text, KEYED_SHAPE, {"mode": "PERMISSIVE"})
-    return [size_or_zero(F.try_element_at(shape, F.lit(k))).cast("long").alias(f"k{k}") for k in keys]
+    size = lambda key: size_or_zero(elements(F.try_element_at(keyed, F.lit(key))))
+    return [size(key).cast("long").alias(f"k{key}") for key in keys]
 
 
 def record_as_strings(names: list[str], ts: Column) -> Column:

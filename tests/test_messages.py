@@ -158,3 +158,30 @@ def test_an_odd_part_loses_no_neighbour(spark):
     text = F.col("value").cast("string")
     kinds = log.select(E.message_kind(E.keyed_envelope(text), E.flat_envelope(text)).alias("k")).collect()
     assert [r.k for r in kinds] == ["flat", "keyed", "keyed", "flat", "invalid", "invalid", "invalid"]
+
+
+#: Made-up values: each with the records that its keys 1 and 2 hold, and how many it has in all.
+VALUES = [
+    ('{"1":[{"YEAR":"1"}],"2":5}', 1, 0, 1),
+    (' {"2":[{}, {"YEAR":"x"}],"1":[{"ts":"?"}]}\n', 1, 2, 3),
+    ('{"1":"[{}]","2":[{"a":[{}]}]}', 0, 1, 1),
+    ('{"1":[{"YEAR":"1"}]}{"2":[]}', 0, 0, 0),
+    ('{"1":[{"YEAR":"1"}]} x }', 0, 0, 0),
+    ('{"1":[{"YEAR":"1"}]', 0, 0, 0),
+    ('[{"YEAR":"1"}] [{}]', 0, 0, 0),
+    ('[{"YEAR":"1"},{}]', 0, 0, 2),
+    ("{'1':[{}]}", 0, 0, 0),
+    ("7", 0, 0, 0),
+]
+
+
+def test_only_valid_json_gives_records_and_counts(spark):
+    log = spark.createDataFrame([(0, i, x[0].encode()) for i, x in enumerate(VALUES)], "partition int, offset long, value binary")
+    keyed, flat = ({r.offset: r["count"] for r in t.groupBy("offset").count().collect()} for t in (E.unpack_keyed(log), E.unpack_flat(log)))
+    every = {r.offset: r["count"] for r in E.unpack_all(log).groupBy("offset").count().collect()}
+    counts = {r.offset: (r.k1, r.k2) for r in M.key_counts(log).collect()}
+    for i, (value, one, two, records) in enumerate(VALUES):
+        assert counts[i] == (one, two), value
+        assert keyed.get(i, 0) + flat.get(i, 0) == every.get(i, 0) == records, value
+    audit = {r.kind: (r.messages, r.records) for r in M.decode_audit(log).collect()}
+    assert audit == {"keyed": (3, 5), "flat": (1, 2), "invalid": (6, 0)}
