@@ -254,3 +254,47 @@ def table_shape(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def feature_value_counts(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """How often each value occurs, as rows ``feature``, ``text`` or ``number``, and ``n``.
+
+    NULL is counted as a value with neither text nor number. Counts of separate parts of a table add up.
+    """
+    text, number = F.lit(None).cast("string").alias("text"), F.lit(None).cast("long").alias("number")
+    values = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("text"), number) for c in categorical]
+    values += [F.struct(F.lit(c).alias("feature"), text, F.col(c).cast("long").alias("number")) for c in numeric]
+    return df.select(F.inline(F.array(*values))).groupBy("feature", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distribution_drift(history: DataFrame, live: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """How far apart two tables of ``feature_value_counts`` are, per feature, from 0 (same shares) to 1 (nothing shared).
+
+    Categorical features are compared by half the summed differences between the values' shares, numeric
+    ones by the largest difference between the shares up to a value. The windows run over distinct
+    values, not rows. ``drift`` is NULL if a side has no values.
+    """
+    both = history.select("*", F.col("n").alias("old"), F.lit(0).alias("new"))
+    both = both.unionByName(live.select("*", F.lit(0).alias("old"), F.col("n").alias("new")))
+    counts = both.groupBy("feature", "text", "number").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    is_null, whole = F.col("text").isNull() & F.col("number").isNull(), Window.partitionBy("feature")
+    total = lambda side: F.sum(F.when(~is_null, F.col(side))).over(whole)
+    apart = F.try_divide("old", total("old")) - F.try_divide("new", total("new"))
+    shares = counts.withColumn("apart", F.when(~is_null, apart))
+    up_to = Window.partitionBy("feature").orderBy(F.asc_nulls_first("number"))
+    shares = shares.withColumns({"below": F.sum("apart").over(up_to), "value": ~is_null})
+    is_numeric = F.col("feature").isin(numeric)
+    of_values = lambda side: F.coalesce(F.sum(F.when(F.col("value"), F.col(side))), F.lit(0)).cast("long")
+    found = shares.groupBy("feature").agg(
+        of_values("old").alias("history_rows"), of_values("new").alias("live_rows"),
+        F.coalesce(F.sum(F.when(~F.col("value"), F.col("new"))), F.lit(0)).cast("long").alias("live_nulls"),
+        F.coalesce(F.sum(F.when(F.col("value") & (F.col("old") == 0), F.col("new"))), F.lit(0)).cast("long").alias("unseen"),
+        (F.sum(F.abs("apart")) / 2).alias("shares"), F.max(F.abs("below")).alias("steps"),
+    )
+    names = history.sparkSession.createDataFrame([(c,) for c in categorical + numeric], "feature string")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    return names.join(found, "feature", "left").select(
+        "feature", *[count(name).alias(name) for name in ("history_rows", "live_rows", "live_nulls")],
+        F.when(~is_numeric, count("unseen")).alias("unseen_rows"),
+        F.when(is_numeric, F.col("steps")).otherwise(F.col("shares")).alias("drift"),
+    )

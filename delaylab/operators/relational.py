@@ -175,6 +175,13 @@ def extreme_rows(df: DataFrame, by: str, columns: list[str]) -> DataFrame:
     return rows.where(~F.col("_empty")).drop("_empty")
 
 
+def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The whole row with the largest ``order`` (NULL lowest) for each key. Rows merge before the
+    shuffle, and any cut of the rows into pieces, merged in any order, gives the same result."""
+    last = F.max_by(F.struct(*df.columns), F.struct(*order)).alias("_last")
+    return df.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(last).select("_last.*")
+
+
 def top_rows(df: DataFrame, order: list[Column], k: int, rank_name: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in a total order, with their 1-based rank.
 

@@ -86,10 +86,10 @@ _HASH_TEXT = ("concat_ws('|', " + ", ".join(f"CAST({c} AS VARCHAR)" for c in
               + ") || ':2021'")
 _CLEANED = ("cleaned AS (SELECT " + ", ".join(KEPT) + " FROM flights WHERE "
             + " AND ".join(f"{c} IS NOT NULL" for c in KEPT) + ")")
-_SPLIT = (f"{_CLEANED}, split AS (SELECT *, CASE WHEN (('0x' || substr(md5({_HASH_TEXT}), 1, 8))::BIGINT % 100) < 80 "
+SPLIT_CTE = (f"{_CLEANED}, split AS (SELECT *, CASE WHEN (('0x' || substr(md5({_HASH_TEXT}), 1, 8))::BIGINT % 100) < 80 "
           "THEN 'train' ELSE 'test' END AS split FROM cleaned)")
 
-SPLIT_TRAIN_TEST_SQL = f"WITH {_SPLIT} SELECT * FROM split"
+SPLIT_TRAIN_TEST_SQL = f"WITH {SPLIT_CTE} SELECT * FROM split"
 
 _SEASON = """CASE WHEN MONTH BETWEEN 3 AND 5 THEN 'Spring' WHEN MONTH BETWEEN 6 AND 8 THEN 'Summer'
   WHEN MONTH BETWEEN 9 AND 11 THEN 'Autumn' ELSE 'Winter' END"""
@@ -101,7 +101,7 @@ def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FE.category_index(train, MODEL_CATEGORICAL)
 
 
-INDEX_CATEGORIES_SQL = f"""WITH {_SPLIT}, t AS (SELECT *, {_SEASON} AS SEASON FROM split WHERE split = 'train'),
+INDEX_CATEGORIES_SQL = f"""WITH {SPLIT_CTE}, t AS (SELECT *, {_SEASON} AS SEASON FROM split WHERE split = 'train'),
 c AS (""" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS frequency FROM t GROUP BY {c}"
     for c in MODEL_CATEGORICAL
@@ -417,7 +417,7 @@ def train_and_save_stream_model(spark: SparkSession, sf_dir: str, model_path: st
     return spark.createDataFrame([(agg["n"], auc, agg["diff"] == 0)], "test_rows bigint, auc double, identical boolean")
 
 
-INDEX_LABELS_SQL = f"""WITH {_SPLIT}, t AS (
+INDEX_LABELS_SQL = f"""WITH {SPLIT_CTE}, t AS (
   SELECT (ARRIVAL_DELAY > 0)::INTEGER AS binaryArrDelay, (DEPARTURE_DELAY > 0)::INTEGER AS binaryDeptDelay,
          (CASE WHEN ARRIVAL_DELAY < 5 THEN 0 WHEN ARRIVAL_DELAY > 20 THEN 2 ELSE 1 END) AS multiClassArrDelay,
          (CASE WHEN DEPARTURE_DELAY < 5 THEN 0 WHEN DEPARTURE_DELAY > 20 THEN 2 ELSE 1 END) AS multiClassDeptDelay
