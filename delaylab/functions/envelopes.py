@@ -81,16 +81,6 @@ def undecodable(value: Column) -> Column:
     return F.count_if(keyed_envelope(text).isNull() & flat_envelope(text).isNull())
 
 
-def other_fields(value: Column) -> Column:
-    """How many keyed messages hold a record with other field names than the flight columns
-    and ``ts``, as an aggregate. Such fields would otherwise be read as NULL without notice."""
-    names = F.array(*[F.lit(name) for name in [*FLIGHT_NAMES, "ts"]])
-    fields = lambda element: F.map_keys(F.try_variant_get(element, "$", KEYED_TYPE))
-    strange = lambda element: F.size(F.array_except(fields(element), names)) > 0
-    members = F.map_values(keyed_envelope(value_text(value)))
-    return F.count_if(F.exists(members, lambda member: F.exists(elements(member), strange)))
-
-
 def keyed_records(keyed: Column) -> Column:
     """Array of (envelope_key, record) in document order of members, then array order."""
     in_member = lambda e: F.transform(

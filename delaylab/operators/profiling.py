@@ -89,21 +89,21 @@ def _value_groups(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _sketch_groups(df: DataFrame, columns: list[str], size: int, groups: int = 64) -> DataFrame:
+def _sketch_groups(df: DataFrame, columns: list[str], size: int, groups: int = 64, by: tuple[str, ...] = ()) -> DataFrame:
     """A quantile sketch and moments per column and group of scan tasks, so that no task
-    merges the sketches of all scan tasks."""
+    merges the sketches of all scan tasks. With ``by``, also per value of those columns."""
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("long")
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.var_pop(v).alias(f"_v{i}"), F.min(v).alias(f"_lo{i}"),
                  F.max(v).alias(f"_hi{i}"), F.kll_sketch_agg_bigint(v, size).alias(f"_s{i}")]
-    merged = df.select(*columns, (F.spark_partition_id() % groups).alias("_group")).groupBy("_group").agg(*aggs)
+    merged = df.select(*by, *columns, (F.spark_partition_id() % groups).alias("_group")).groupBy(*by, "_group").agg(*aggs)
     return _rows_of(merged, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"), F.col(f"_m{i}").alias("mean"),
+        F.struct(*by, F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"), F.col(f"_m{i}").alias("mean"),
                  F.col(f"_v{i}").alias("variance"), F.col(f"_lo{i}").alias("low"), F.col(f"_hi{i}").alias("high"),
                  F.col(f"_s{i}").alias("sketch"))
         for i, c in enumerate(columns)
-    ]).where("n > 0")
+    ])
 
 
 def _merged(groups: DataFrame, columns: list[str], quartiles: list[Column]) -> DataFrame:
@@ -136,11 +136,41 @@ def numeric_summary(df: DataFrame, columns: list[str], exact: bool = False, sket
         smallest = [F.min(F.when(F.col("upto") >= F.col("total") * p, F.col("value"))) for p in shares]
         stats = _merged(_value_groups(df, columns), columns, smallest)
     else:
-        stats = _merged(_sketch_groups(df, columns, sketch_size), columns, _sketched(shares))
+        stats = _merged(_sketch_groups(df, columns, sketch_size).where("n > 0"), columns, _sketched(shares))
     quartiles = [F.col("quartiles")[i].cast("int").alias(name) for i, name in enumerate(["q1", "median", "q3"])]
     return stats.select("column_name", F.col("n").alias("count"), "mean", "stddev", "min", *quartiles, "max")
 
 
+def mergeable_summary(df: DataFrame, columns: list[str], by: tuple[str, ...], sketch_size: int = 2000) -> DataFrame:
+    """Count, mean, variance, ends and a quantile sketch of each integer column for each value of ``by``.
+
+    Such rows can be stored and merged later by ``merge_summaries`` without the rows they come from.
+    """
+    return merge_summaries(_sketch_groups(df, columns, sketch_size, by=by), [*by, "column_name"])
+
+
+def merge_summaries(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """The summaries of separate rows as one for each value of ``keys``, in the same form."""
+    n, total = F.col("n"), F.sum("n")
+    mean = F.try_divide(F.sum(n * F.col("mean")), total)
+    square = F.try_divide(F.sum(n * (F.col("variance") + F.pow("mean", F.lit(2)))), total)
+    return summaries.groupBy(*keys).agg(
+        total.alias("n"), mean.alias("mean"), F.greatest(square - F.pow(mean, F.lit(2)), F.lit(0.0)).alias("variance"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.kll_merge_agg_bigint(F.when(n > 0, F.col("sketch"))).alias("sketch"),
+    )
+
+
+def summary_figures(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored summaries as figures: count, mean, sample stddev, min, approximate quartiles and max."""
+    n = F.col("n")
+    quartile = lambda p, name: F.when(n > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(p))).cast("int").alias(name)
+    return summaries.select(
+        *keys, n.cast("long").alias("count"), "mean", F.when(n > 1, F.sqrt(F.col("variance") * n / (n - 1))).alias("stddev"),
+        F.col("low").cast("int").alias("min"), quartile(0.25, "q1"), quartile(0.5, "median"), quartile(0.75, "q3"),
+        F.col("high").cast("int").alias("max"),
+    )
+
+
 def _column_value_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
@@ -178,7 +208,7 @@ def suggest_bins(df: DataFrame, columns: list[str], exact: bool = False, sketch_
     if exact:
         stats = _merged(_value_groups(df, columns), columns, [_interpolated(p) for p in shares])
     else:
-        stats = _merged(_sketch_groups(df, columns, sketch_size), columns, _sketched(shares))
+        stats = _merged(_sketch_groups(df, columns, sketch_size).where("n > 0"), columns, _sketched(shares))
     quartiles = [F.col("quartiles")[i].cast("double").alias(name) for i, name in enumerate(["q1", "q3"])]
     rows = stats.select("column_name", "n", *quartiles, "min", "max")
     iqr = F.col("q3") - F.col("q1")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from delaylab.operators import profiling as Q
 from delaylab.operators import relational as R
 from delaylab.schema import FLIGHT_NAMES, NUMERIC_MEASURES
 from delaylab.session import fresh_path
+from delaylab.sources import parts
 from delaylab.sources.tables import read_table
 
 LATE_MINUTES = 20
@@ -172,6 +175,28 @@ def numeric_summary_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.numeric_summary(read_table(spark, sf_dir, "flights"), NUMERIC_MEASURES, exact=False)
 
 
+def refresh_monthly_summaries(spark: SparkSession, sf_dir: str, base: str | None = None,
+                              months: list[tuple[int, int]] | None = None) -> DataFrame:
+    """The numeric summary of every month and of the whole table, from summaries stored in ``base``.
+
+    Only the flights of ``months``, pairs of year and month, are read, and their summaries replace stored ones;
+    by default those of all months. The whole table's figures (period 'all') come from the stored summaries alone.
+    """
+    base, flights, by = base or fresh_path(spark, "monthly-summaries"), read_table(spark, sf_dir, "flights"), ("YEAR", "MONTH")
+    if months is None:
+        refreshed = flights.select(*by).distinct()
+    else:
+        refreshed = spark.createDataFrame(months, "YEAR int, MONTH int")
+        wanted = [(F.col("YEAR") == year) & (F.col("MONTH") == month) for year, month in months]
+        flights = flights.where(reduce(lambda x, y: x | y, wanted, F.lit(False)))
+    summary = Q.mergeable_summary(flights, NUMERIC_MEASURES, by)
+    parts.write_parts(summary, base, refreshed)
+    stored = parts.read_parts(spark, base, summary.schema)
+    period = F.format_string("%04d-%02d", *by)
+    periods = stored.withColumn("period", F.explode(F.array(period, F.lit("all"))))
+    return Q.summary_figures(Q.merge_summaries(periods, ["period", "column_name"]), ["period", "column_name"])
+
+
 NUMERIC_SUMMARY_EXACT_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
     f"min({c}) AS min, quantile_disc({c}, 0.25) AS q1, quantile_disc({c}, 0.5) AS median, "
