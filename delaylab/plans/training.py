@@ -58,19 +58,20 @@ class Encoded:
         self.encoded.unpersist()
 
 
-#: Partitions of the encoded table. Tree fits sample their split candidates by partition, so a
-#: fixed number gives the same model on any cluster. Pass more for larger inputs.
-FIT_PARTITIONS = 64
+#: Partitions of the encoded table: at least so many, and so many for each partition of the input. Tree fits
+#: sample their split candidates by partition, so a small input gives the same model on any cluster.
+FIT_PARTITIONS, SPREAD = 64, 4
 
 
 def encode(split: DataFrame, categorical: list[str] = MODEL_CATEGORICAL,
            numeric: list[str] = MODEL_NUMERIC, keep: list[str] | None = None,
-           partitions: int = FIT_PARTITIONS) -> Encoded:
+           partitions: int | None = None) -> Encoded:
     """Fit the encoders on the training side and encode all rows once (persisted)."""
     train_rows = split.where(F.col("split") == "train")
     encoder = FE.fit_features(train_rows, categorical, numeric)
     keep = keep if keep is not None else FOUR_LABELS
     encoded = encoder.transform(split).select("split", "features", *keep)
+    partitions = partitions or max(FIT_PARTITIONS, SPREAD * encoded.rdd.getNumPartitions())
     encoded = encoded.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test")
     return Encoded(encoder, train, test, encoded)
@@ -356,6 +357,48 @@ def tree_leaf_rules(spark: SparkSession, sf_dir: str, model_dir: str | None = No
     return MO.leaf_rule_table(labelled_split(spark, sf_dir).where(F.col("split") == "train"), rules)
 
 
+def saved_model_reports(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out quality, leading features and size of the saved trees of both labels, with full reports stored.
+
+    All of it comes from the models in ``model_dir``, as ``train_delay_classifiers`` saves them; without it they are
+    fitted and saved first. The folder ``df.reports`` has ``predictions``, ``importances`` and ``leaf_rules`` of each model.
+    """
+    if model_dir is None:
+        enc, model_dir = encode(labelled_split(spark, sf_dir)), fresh_path(spark, "saved-models")
+        try:
+            _fit_and_save(enc, {kind: BINARY_LABELS for kind in LOADERS}, model_dir)
+        finally:
+            enc.release()
+    reports, slots = fresh_path(spark, "model-reports"), _saved_slots(model_dir)
+    layout, names = {slot: (column, value) for slot, column, value in slots}, ["slot", "column_name", "value", "importance", "rank", "top"]
+    split = labelled_split(spark, sf_dir)
+    sizes = {x.split: x["count"] for x in split.groupBy("split").count().collect()}
+    test = PipelineModel.load(f"{model_dir}/encoders").transform(split.where("split = 'test'"))
+    rows = []
+    for kind, loader in LOADERS.items():
+        for label in BINARY_LABELS:
+            name = f"{kind}_{label}"
+            model, leaves = loader.load(f"{model_dir}/{name}"), None
+            scored = MO.class_one(model, test).select(*KEPT, label, "raw_score", "probability", "prediction")
+            scored.write.parquet(f"{reports}/predictions/{name}")
+            importance = MO.feature_importance(model, slots)
+            table = spark.createDataFrame(importance, "slot int, column_name string, value string, importance double, rank int, top boolean")
+            table.write.parquet(f"{reports}/importances/{name}")
+            if kind == "decision_tree":
+                rules = MO.tree_leaf_rules(MO.tree_nodes(spark, f"{model_dir}/{name}"), layout)
+                MO.leaf_rule_table(split.where("split = 'train'"), rules).write.parquet(f"{reports}/leaf_rules/{name}")
+                leaves = len(rules)
+            best = [dict(zip(names, x, strict=True)) for x in importance[:3]]
+            features = [x["column_name"] if x["value"] is None else f"{x['column_name']}={x['value']}" for x in best]
+            auc = ME.roc_auc_value(spark.read.parquet(f"{reports}/predictions/{name}"), label, "probability")
+            rows.append((kind, label, sizes.get("train", 0), sizes.get("test", 0), auc, features, leaves))
+    out = spark.createDataFrame(
+        rows, "model string, label_name string, train_rows bigint, test_rows bigint, auc double, top_features array<string>, leaves int"
+    )
+    out.model_dir, out.reports = model_dir, reports
+    return out
+
+
 def train_delay_classifiers(spark: SparkSession, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """Whole offline job: clean, label, split, encode, fit three model kinds, evaluate.
 

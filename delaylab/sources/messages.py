@@ -33,12 +33,13 @@ def read_messages(spark: SparkSession, source: str | dict, stream: bool = False,
     return reader.parquet(source)
 
 
-def write_messages(messages: DataFrame, target: str | dict, topic: str = "flight-records") -> None:
-    """Publish the values of ``messages`` without a key, in the order of ``offset``.
+def write_messages(messages: DataFrame, target: str | dict, topic: str = "flight-records", partitions: int = 1) -> None:
+    """Publish the values of ``messages`` without a key, in the order of ``offset``, which counts from 0.
 
-    To Kafka they are written with the connector, which numbers and stamps them itself and
-    fails the job on a failed send rather than skipping it. A folder must be new: it
-    becomes a log of one partition, with each message's own ``offset`` and ``timestamp``.
+    To Kafka they are written with the connector, which deals them out, numbers and stamps them itself and
+    fails the job on a failed send rather than skipping it. A folder becomes a log of ``partitions``
+    partitions, dealt in turn, so each has its own offsets without gaps and the messages' own ``timestamp``.
+    Messages that are in the folder already are left out, so a publisher that stopped can publish all again.
     """
     value, no_key = F.col("value").cast("binary").alias("value"), F.lit(None).cast("binary").alias("key")
     if isinstance(target, dict):
@@ -47,7 +48,10 @@ def write_messages(messages: DataFrame, target: str | dict, topic: str = "flight
         messages.orderBy("offset").select(no_key, value).write.format("kafka").options(**opts).save()
         return
     log = messages.select(
-        no_key, value, F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long"),
-        "timestamp", F.lit(0).alias("timestampType"),
+        no_key, value, F.lit(topic).alias("topic"), (F.col("offset") % partitions).cast("int").alias("partition"),
+        F.floor(F.col("offset") / partitions).cast("long").alias("offset"), "timestamp", F.lit(0).alias("timestampType"),
     )
-    log.orderBy("offset").write.parquet(target)
+    spark = messages.sparkSession
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(target)
+    there = spark.read.parquet(target).select("partition", "offset")
+    log.join(there, ["partition", "offset"], "left_anti").select(*MESSAGE_SCHEMA.names).orderBy("offset").write.mode("append").parquet(target)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from delaylab.operators import messages as M
 from delaylab.plans import live as P
 from delaylab.plans import messages as PM
+from delaylab.plans.streams import archive_message_stream
 from delaylab.sources import parts
+from delaylab.sources.messages import write_messages
 from tests.oracle import assert_same
 
 JOBS = ["current_flight_records", "message_log_ledger", "set_aside_late_records", "live_feature_drift"]
@@ -95,3 +97,20 @@ def test_an_empty_log_gives_empty_tables(spark, sf_dir, tmp_path):
         assert getattr(P, name)(spark, sf_dir, source=folder).count() == 0
     drift = P.live_feature_drift(spark, sf_dir, source=folder).collect()
     assert len(drift) == 13 and all(x.drift is None and x.history_rows and not x.live_rows for x in drift)
+
+
+def test_replayed_flights_come_back_once(spark, small_dir, tmp_path):
+    """Also after a publisher that stopped half-way, and a reader that did."""
+    base = str(tmp_path / "base")
+    published = PM.publish_flight_messages(spark, small_dir)
+    sent = published.select("value", F.col("batch").alias("offset"), F.timestamp_seconds(F.lit(1709532000) + F.col("batch") * 5).alias("timestamp"))
+    write_messages(sent.where("offset % 3 = 1"), f"{base}/log", partitions=4)
+    archive_message_stream(spark, small_dir, source=f"{base}/log", base=base)
+    for _ in range(2):
+        assert_same(P.replay_flights_through_log(spark, small_dir, base), P.REPLAY_FLIGHTS_THROUGH_LOG_SQL, small_dir)
+    log = spark.read.parquet(f"{base}/log").groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count_distinct("offset"), F.count("*"))
+    assert all(x[1] == 0 and x[2] + 1 == x[3] == x[4] for x in log.collect())
+
+
+def test_replayed_flights_match_sql_on_odd_rows(spark, odd_dir):
+    assert_same(P.replay_flights_through_log(spark, odd_dir), P.REPLAY_FLIGHTS_THROUGH_LOG_SQL, odd_dir)

@@ -197,3 +197,20 @@ def test_strict_encoders_refuse_constant_columns(spark):
     assert FE.constant_columns(df, ["c", "d"]) == ["c"]
     with pytest.raises(ValueError):
         FE.fit_features(df, ["c", "d"], ["x"], strict=True)
+
+
+def test_reports_of_saved_models(spark, sf_dir):
+    first = P.saved_model_reports(spark, sf_dir)
+    rows = {(x.model, x.label_name): x for x in first.collect()}
+    assert len(rows) == 4
+    sizes = {x.split: x["count"] for x in P.split_train_test(spark, sf_dir).groupBy("split").count().collect()}
+    for (model, label), x in rows.items():
+        assert (x.train_rows, x.test_rows, len(x.top_features)) == (sizes["train"], sizes["test"], 3)
+        assert spark.read.parquet(f"{first.reports}/predictions/{model}_{label}").count() == x.test_rows
+        assert (x.leaves is None) == (model == "boosted_trees")
+        if x.leaves:
+            rules = spark.read.parquet(f"{first.reports}/leaf_rules/{model}_{label}")
+            assert rules.count() == x.leaves and rules.agg(F.sum("row_count")).first()[0] == x.train_rows
+    assert rows["decision_tree", "binaryArrDelay"].auc >= 0.65 and rows["boosted_trees", "binaryArrDelay"].auc >= 0.70
+    again = P.saved_model_reports(spark, sf_dir, first.model_dir)
+    assert {(x.model, x.label_name): x for x in again.collect()} == rows
