@@ -5,7 +5,7 @@ m - q + 1 - e q of its q-grams, all on diagonals (place in the document less pla
 passage) that lie within e of each other. So shared q-grams are counted in overlapping bands of
 diagonals, and only bands with enough of them are aligned.
 
-Letters and digits count; case, punctuation and white space don't.
+Letters and digits count; case, punctuation and white space don't, typographic ones included.
 """
 
 from __future__ import annotations
@@ -38,6 +38,21 @@ for _low, _high in ((48, 58), (97, 123), (128, 256)):
     _KEPT[_low:_high] = range(_low, _high)
 _KEPT[65:91] = range(97, 123)
 _KEPT[128:159] += 32  # the second byte of capitals from À to Þ, and of others, becomes that of small letters
+#: How the UTF-8 forms of punctuation and spaces beyond ASCII begin, and their length: Latin-1 signs, general
+#: punctuation, that of East Asian scripts, and the byte order mark.
+_SIGNS = [(b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe2\x81", 3), (b"\xe3\x80", 3), (b"\xef\xbb\xbf", 3)]
+
+
+def letters(data: np.ndarray) -> np.ndarray:
+    """Each byte of a text as it is compared, or 0 where it doesn't count."""
+    kept = _KEPT[data]
+    for begin, size in _SIGNS:
+        at = np.flatnonzero(data[: len(data) - size + 1] == begin[0])
+        for i, byte in enumerate(begin[1:], 1):
+            at = at[data[at + i] == byte]
+        for i in range(size):
+            kept[at + i] = 0
+    return kept
 
 
 class Passages(NamedTuple):
@@ -64,7 +79,7 @@ def _cuts(n: int) -> list[tuple[int, int]]:
 def passages(item_ids: list[int], texts: list[str]) -> Passages:
     items, rows = [], []
     for item, text in zip(item_ids, texts, strict=True):
-        kept = _KEPT[np.frombuffer(text.encode(), np.uint8)]
+        kept = letters(np.frombuffer(text.encode(), np.uint8))
         kept = kept[kept > 0]
         for start, end in _cuts(len(kept)) if len(kept) >= LEAST else []:
             items.append(item)
@@ -90,7 +105,7 @@ def _budget(sizes: np.ndarray) -> np.ndarray:
 
 def matches(data: np.ndarray, ends: np.ndarray, known: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Matches in texts that lie end to end and stop at ``ends``: row, passage and edits."""
-    kept = _KEPT[data]
+    kept = letters(data)
     counts = np.append(0, np.cumsum(kept > 0))[ends]
     gap = _BAND + 1  # so many bytes that match nothing part the texts
     text = np.insert(kept[kept > 0], np.repeat(counts, gap), 0)

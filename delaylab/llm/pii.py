@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from delaylab.llm.bytetext import bound_batches, texts_of
 
-#: Kinds in the order in which spans are listed.
-KINDS = ("email", "ip", "card", "phone", "iban", "secret")
+#: Kinds in the order in which spans are listed. A beside_card or beside_phone is one that other numbers
+#: follow or precede, so that the whole stretch of digits is none.
+KINDS = ("email", "ip", "card", "phone", "beside_card", "beside_phone", "iban", "secret")
 #: Spans with a lower score are dropped.
 LEAST_SCORE = 0.5
 #: Characters before a span in which its context words count.
@@ -25,6 +26,8 @@ _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+#: What a card looks like among other numbers: 16 to 19 digits in one piece, or four by four.
+_INNER_CARD = re.compile(r"(?<![0-9])(?=([0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 #: Characters of an IBAN, spaces aside, and the countries whose IBANs have as many.
@@ -40,6 +43,10 @@ _REST = r"(?: ?[A-Z0-9]){%s}(?![A-Za-z0-9])"
 _IBAN_RESTS = {country: re.compile(_REST % (n - 4)) for n, countries in _IBAN_LENGTHS.items() for country in countries.split()}
 _OTHER_IBAN_REST = re.compile(_REST % "11,30")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*[0-9])[A-Za-z0-9_]{24,}(?![A-Za-z0-9_])")
+#: A value with a digit that is assigned to a name such as password or api_key.
+_ASSIGNED = re.compile(
+    r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|credentials?)[\"']?\s{0,9}[:=]\s{0,9}[\"']?(?=[^\s\"',;0-9]*[0-9])([^\s\"',;]{5,}[^\s\"',;.!?)\]}])"
+)
 _SECRET_WORDS = re.compile(r"(?i)token|secret|password|passwd|api.?key|credential|bearer")
 _HARMLESS_WORDS = re.compile(r"(?i)sha-?[0-9]+|md5|checksum|commit|example")
 _ANY = re.compile("[0-9@]")
@@ -92,19 +99,53 @@ def _numbers(text: str) -> Iterator[Span]:
     for match in _IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
             yield Span("ip", *match.span(), 0.9)
+    beside = []
     for match in _CARD.finditer(text):
         if len(match[0]) < 38 and 16 <= len(digits := re.sub("[ -]", "", match[0])) <= 19 and passes_luhn(digits):
             yield Span("card", *match.span(), 0.9)
+        elif len(match[0]) > 16:
+            beside += _inner_cards(text, *match.span())
+    inner_phones = []
     for match in _PHONE.finditer(text):
-        if 8 <= sum(x.isdigit() for x in match[0]) <= 15:
+        if 8 <= (digits := sum(x.isdigit() for x in match[0])) <= 15:
             yield Span("phone", *match.span(), 0.8)
+        elif digits > 15:
+            inner_phones += _inner_phone(match[0], match.start())
+    yield from beside
+    yield from inner_phones
     yield from _ibans(text)
+    assigned = [match.span(1) for match in _ASSIGNED.finditer(text)]
+    yield from (Span("secret", *span, 0.8) for span in assigned)
+    taken = {start for start, _ in assigned}
     for match in _SECRET.finditer(text):
+        if match.start() in taken:
+            continue
         near = text[max(0, match.start() - NEARBY) : match.start()]
         score = 0.3 + 0.5 * bool(_SECRET_WORDS.search(near)) - 0.2 * bool(_HARMLESS_WORDS.search(near))
         yield Span("secret", *match.span(), score)
 
 
+def _inner_cards(text: str, start: int, end: int) -> Iterator[Span]:
+    """Cards within a stretch of numbers that is no card as a whole."""
+    free = start
+    for match in _INNER_CARD.finditer(text, start, end):
+        if match.start() >= free and passes_luhn(re.sub("[ -]", "", match[1])):
+            free = match.end(1)
+            yield Span("beside_card", match.start(), free, 0.8)
+
+
+def _inner_phone(numbers: str, start: int) -> Iterator[Span]:
+    """The longest phone number that a stretch of too many digits begins with, up to a space."""
+    digits, end = 0, 0
+    for match in re.finditer("[^ ]+", numbers):
+        digits += sum(x.isdigit() for x in match[0])
+        if digits > 15:
+            break
+        end = match.end() if digits >= 8 else 0
+    if end:
+        yield Span("beside_phone", start, start + end, 0.7)
+
+
 def _ibans(text: str) -> Iterator[Span]:
     """IBANs end at their country's length, whatever code or number follows after a space.
     Those of countries without a known length take the longest stretch."""
@@ -144,7 +185,7 @@ def redacted(text: str | None) -> str | None:
     parts, free = [], 0
     for span in spans:
         if span.start >= free:
-            parts += [text[free : span.start], f"[{span.kind}]"]
+            parts += [text[free : span.start], f"[{span.kind.removeprefix('beside_')}]"]
         free = max(free, span.end)
     return "".join([*parts, text[free:]])
 

@@ -176,6 +176,18 @@ def test_copied_parts_of_an_item_are_found_at_every_offset():
     assert set(row[edits == 0].tolist()) == set(range(len(copies)))
 
 
+@pytest.mark.parametrize("change", [
+    lambda x: x, lambda x: x.replace(" ", "\u00a0"), lambda x: re.sub(r"((?:\S+ ){6})", "\\1\u2014 ", x),
+    lambda x: re.sub(r"(\S+ \S+ \S+) (\S+)", "\\1 \u201c\\2\u201d", x), lambda x: "\ufeff" + x.replace(" ", " \u3000"),
+])
+def test_typographic_marks_and_spaces_hide_no_passage(change):
+    texts = [sentence(40) for _ in range(20)]
+    known = contamination.passages(list(range(20)), texts)
+    copies = [f"{sentence(9)} {change(text)} {sentence(9)}".encode() for text in texts]
+    row, passage, edits = contamination.matches(np.frombuffer(b"".join(copies), np.uint8), np.cumsum([*map(len, copies)]), known)
+    assert {(i, int(known.items[p])) for i, p, e in zip(row.tolist(), passage, edits, strict=True) if e == 0} >= {(i, i) for i in range(20)}
+
+
 def test_text_counts_match_a_plain_count(docs):
     for row in line_rules.with_text_counts(docs).collect():
         text = row.text or ""
@@ -256,6 +268,17 @@ def test_long_secrets_are_found_whole():
     assert pii.redacted(f"token = {key}.") == "token = [secret]."
 
 
+def test_numbers_beside_others_are_found():
+    # All data below are made up.
+    for text, clean in {
+        "call +1 (826) 555-4081 10.20.30.40 now": "call [phone] [ip] now",
+        "card 4111 1111 1111 1111 22": "card [card] 22", "12 4111111111111111 7": "12 [card] 7",
+        "1234 4111 1111 1111 1111 5": "1234 [card] 5", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16": None, "+1 2 " + "3" * 40: None,
+        'password: "hunter2-x/y+z"': 'password: "[secret]"', "API_KEY=ab/c+d-9": "API_KEY=[secret]", "the secret: nobody knows": None,
+    }.items():
+        assert pii.redacted(text) == (clean or text)
+
+
 def test_personal_data_tables(docs, odd_rows, nothing):
     assert pii.personal_data(docs).count() == len(ROWS) and pii.redact(docs).columns == docs.columns
     assert pii.redact(odd_rows).count() == 3 and pii.personal_data(nothing).count() == 0
