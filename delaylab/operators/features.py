@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.labels import season
+from delaylab.operators.profiling import feature_value_counts
 from delaylab.schema import SPLIT_KEY_COLUMNS, SPLIT_SALT
 
 
@@ -106,6 +107,33 @@ def fit_features(train: DataFrame, categorical: list[str], numeric: list[str],
     return Pipeline(stages=encoder_stages(categorical, numeric, features, strict)).fit(train)
 
 
+def step_ends(df: DataFrame, columns: list[str], steps: int = 32, places: int = 1000) -> dict[str, list[int]]:
+    """The ends of at most ``steps`` ranges of each integer column, each with about as many rows or more.
+
+    They come from exact counts of the values, so they are the same however the rows are
+    partitioned. The driver takes ``places`` values of each column at most.
+    """
+    counts = feature_value_counts(df, [], columns).where("number is not null")
+    column, below = Window.partitionBy("feature"), F.col("upto") - F.col("n")
+    counts = counts.withColumn("upto", F.sum("n").over(column.orderBy("number"))).withColumn("total", F.sum("n").over(column))
+    place = lambda rows: F.floor(rows * places / F.col("total"))
+    found = counts.where((place(F.col("upto")) > place(below)) | (F.col("upto") == F.col("total"))).orderBy("feature", "number")
+    ends: dict[str, list[int]] = {name: [] for name in columns}
+    last = dict.fromkeys(columns, 0)
+    for x in found.collect():
+        if x.upto - last[x.feature] >= x.total / steps:
+            ends[x.feature].append(x.number)
+            last[x.feature] = x.upto
+        elif x.upto == x.total:  # too few are left for a range of their own
+            ends[x.feature][-1:] = [x.number]
+    return ends
+
+
+def in_steps(column: str, ends: list[int]) -> Column:
+    """Each value of an integer column as the end of its range."""
+    return F.try_element_at(F.filter(F.array(*map(F.lit, ends)), lambda end: end >= F.col(column)), F.lit(1))
+
+
 def fit_label_indexer(df: DataFrame, labels: list[str]):
     """Index label values by frequency with MLlib and return the model with its mapping.
 

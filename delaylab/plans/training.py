@@ -58,19 +58,29 @@ class Encoded:
         self.encoded.unpersist()
 
 
-#: Partitions of the encoded table: at least so many, and so many for each partition of the input. Tree fits
-#: sample their split candidates by partition, so a small input gives the same model on any cluster.
+#: Partitions of the encoded table: at least so many, and so many for each partition of the input.
 FIT_PARTITIONS, SPREAD = 64, 4
 
 
 def encode(split: DataFrame, categorical: list[str] = MODEL_CATEGORICAL,
            numeric: list[str] = MODEL_NUMERIC, keep: list[str] | None = None,
            partitions: int | None = None) -> Encoded:
-    """Fit the encoders on the training side and encode all rows once (persisted)."""
+    """Fit the encoders on the training side and encode all rows once (persisted).
+
+    Beside ``features``, ``steps`` has the same vector with each number as the end of its range. Trees are
+    fitted on it: they try every range's end as a split, instead of values that they sample by
+    partition, and so come out the same however the rows are partitioned.
+    """
     train_rows = split.where(F.col("split") == "train")
     encoder = FE.fit_features(train_rows, categorical, numeric)
     keep = keep if keep is not None else FOUR_LABELS
-    encoded = encoder.transform(split).select("split", "features", *keep)
+    encoded = encoder.transform(split)
+    ends = {name: found for name, found in FE.step_ends(train_rows, numeric).items() if found}
+    stepped = encoded.withColumns({f"{name}__step": FE.in_steps(name, found) for name, found in ends.items()})
+    assembler = encoder.stages[-1]
+    inputs = [f"{name}__step" if name in ends else name for name in assembler.getInputCols()]
+    stepped = assembler.copy({assembler.inputCols: inputs, assembler.outputCol: "steps"}).transform(stepped)
+    encoded = stepped.select("split", "features", "steps", *keep)
     partitions = partitions or max(FIT_PARTITIONS, SPREAD * encoded.rdd.getNumPartitions())
     encoded = encoded.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test")
@@ -245,13 +255,18 @@ def _auc(model, test: DataFrame, label: str) -> float | None:
     return ME.roc_auc_value(scored, label, "probability")
 
 
-ESTIMATORS = {"decision_tree": MO.decision_tree, "boosted_trees": MO.boosted_trees, "naive_bayes": MO.naive_bayes}
+ESTIMATORS = {
+    "decision_tree": lambda label: MO.decision_tree(label, "steps"), "boosted_trees": lambda label: MO.boosted_trees(label, "steps"),
+    "naive_bayes": MO.naive_bayes,
+}
 LOADERS = {"decision_tree": DecisionTreeClassificationModel, "boosted_trees": GBTClassificationModel}
 
 
 def _fit_and_save(enc: Encoded, labels: dict[str, list[str]], model_dir: str) -> dict[tuple[str, str], object]:
     """Fits each kind of model for its labels and saves all of them with their encoders."""
     models = MO.fit_all(enc.train, {(kind, lab): ESTIMATORS[kind](lab) for kind in labels for lab in labels[kind]})
+    for model in models.values():
+        model.setFeaturesCol("features")
     enc.encoder.write().overwrite().save(f"{model_dir}/encoders")
     for (kind, lab), model in models.items():
         model.write().overwrite().save(f"{model_dir}/{kind}_{lab}")

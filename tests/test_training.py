@@ -214,3 +214,25 @@ def test_reports_of_saved_models(spark, sf_dir):
     assert rows["decision_tree", "binaryArrDelay"].auc >= 0.65 and rows["boosted_trees", "binaryArrDelay"].auc >= 0.70
     again = P.saved_model_reports(spark, sf_dir, first.model_dir)
     assert {(x.model, x.label_name): x for x in again.collect()} == rows
+
+
+def test_trees_do_not_depend_on_partitions(spark, sf_dir):
+    split, trees = P.labelled_split(spark, sf_dir), []
+    for partitions in (8, 200):
+        enc = P.encode(split.repartition(partitions), partitions=partitions)
+        try:
+            estimators = {label: P.ESTIMATORS["decision_tree"](label) for label in P.BINARY_LABELS}
+            models = M.fit_all(enc.train, estimators)
+        finally:
+            enc.release()
+        trees.append({label: model.toDebugString.split("\n", 1)[1] for label, model in models.items()})
+    assert trees[0] == trees[1]
+
+
+def test_ranges_have_their_share_of_rows(spark):
+    values = [1] * 50 + [2] + [3] * 2 + list(range(10, 100)) + [None, 1000]
+    table = spark.createDataFrame([(x, None) for x in values], "x int, y int")
+    ends = FE.step_ends(table, ["x", "y"], steps=8)
+    assert ends["y"] == [] and ends["x"][0] == 1 and ends["x"][-1] == 1000 and len(ends["x"]) <= 8
+    counts = table.where("x is not null").groupBy(FE.in_steps("x", ends["x"]).alias("end")).count().collect()
+    assert {x.end for x in counts} == set(ends["x"]) and min(x["count"] for x in counts) >= 144 / 8
