@@ -13,7 +13,7 @@ from delaylab.sources import parts
 from delaylab.sources.messages import write_messages
 from tests.oracle import assert_same
 
-JOBS = ["current_flight_records", "message_log_ledger", "set_aside_late_records", "live_feature_drift"]
+JOBS = ["current_flight_records", "message_log_ledger", "set_aside_late_records", "live_airport_delays", "live_feature_drift"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -30,27 +30,27 @@ def test_schema_drift_matches_sql(spark, request, folder):
 
 
 @pytest.fixture(scope="module")
-def cut_log(spark, sf_dir, tmp_path_factory):
-    """The log in files that hold scattered messages, in two folders of which the second has all files."""
-    log = spark.read.parquet(f"{sf_dir}/flight_messages.parquet")
+def cut_log(spark, small_dir, tmp_path_factory):
+    """The log, and a folder with two files of messages from all over it."""
+    log = spark.read.parquet(f"{small_dir}/flight_messages.parquet")
     folder = tmp_path_factory.mktemp("logs")
-    log.where("offset % 5 < 2").repartition(3).write.parquet(f"{folder}/log")
+    log.where("offset % 5 < 2").repartition(2).write.parquet(f"{folder}/log")
     return log, f"{folder}/log"
 
 
-def test_batches_and_restarts_change_nothing(spark, sf_dir, cut_log, tmp_path):
+def test_batches_and_restarts_change_nothing(spark, small_dir, cut_log, tmp_path):
     log, folder = cut_log
     rows = lambda df: sorted(map(str, df.collect()))
     for name in JOBS:
-        getattr(P, name)(spark, sf_dir, source=folder, base=str(tmp_path / name), files_per_batch=1)
-    log.where("offset % 5 >= 2").repartition(4).write.mode("append").parquet(folder)
+        getattr(P, name)(spark, small_dir, source=folder, base=str(tmp_path / name), files_per_batch=1)
+    log.where("offset % 5 >= 2").repartition(3).write.mode("append").parquet(folder)
     for name in JOBS:
-        resumed = getattr(P, name)(spark, sf_dir, source=folder, base=str(tmp_path / name), files_per_batch=2)
+        resumed = getattr(P, name)(spark, small_dir, source=folder, base=str(tmp_path / name), files_per_batch=2)
         if name == "live_feature_drift":
             resumed = resumed.withColumn("drift", F.round("drift", 9))
-            assert rows(resumed) == rows(getattr(P, name)(spark, sf_dir).withColumn("drift", F.round("drift", 9)))
+            assert rows(resumed) == rows(getattr(P, name)(spark, small_dir).withColumn("drift", F.round("drift", 9)))
         else:
-            assert rows(resumed) == rows(getattr(P, name)(spark, sf_dir))
+            assert rows(resumed) == rows(getattr(P, name)(spark, small_dir))
 
 
 def test_every_record_is_counted_or_set_aside(spark, sf_dir):
@@ -93,7 +93,7 @@ def test_a_repeated_micro_batch_counts_once(spark, sf_dir, tmp_path):
 def test_an_empty_log_gives_empty_tables(spark, sf_dir, tmp_path):
     folder = str(tmp_path / "log")
     spark.read.parquet(f"{sf_dir}/flight_messages.parquet").where("false").write.parquet(folder)
-    for name in JOBS[:3]:
+    for name in JOBS[:4]:
         assert getattr(P, name)(spark, sf_dir, source=folder).count() == 0
     drift = P.live_feature_drift(spark, sf_dir, source=folder).collect()
     assert len(drift) == 13 and all(x.drift is None and x.history_rows and not x.live_rows for x in drift)
