@@ -131,7 +131,10 @@ def step_ends(df: DataFrame, columns: list[str], steps: int = 32, places: int =
 
 def in_steps(column: str, ends: list[int]) -> Column:
     """Each value of an integer column as the end of its range."""
-    return F.try_element_at(F.filter(F.array(*map(F.lit, ends)), lambda end: end >= F.col(column)), F.lit(1))
+    steps = F.when(F.lit(False), F.lit(0))
+    for end in ends:
+        steps = steps.when(F.col(column) <= end, end)
+    return steps
 
 
 def fit_label_indexer(df: DataFrame, labels: list[str]):
