@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.labels import season
+from delaylab.operators import ordered as O
 from delaylab.operators import relational as R
 from delaylab.schema import FLIGHT_NAMES
 from delaylab.sources.tables import read_table
@@ -452,3 +453,32 @@ SELECT AIRLINE, MONTH, CANCELLATION_REASON, count(*) AS cancelled_flights,
        count(*) / (sum(count(*)) OVER (PARTITION BY AIRLINE, MONTH))::DOUBLE AS reason_share
 FROM flights WHERE CANCELLED = 1 GROUP BY AIRLINE, MONTH, CANCELLATION_REASON
 """
+
+
+def recent_delay_features(spark: SparkSession, sf_dir: str, minutes: int = 120) -> DataFrame:
+    """How many flights left each flight's origin in the two hours before it, and their mean delay.
+
+    Only flights that were scheduled earlier count, so a forecast made before take-off knows them all.
+    Flights whose date or clock time doesn't exist get NULL.
+    """
+    clock = F.col("SCHEDULED_DEPARTURE")
+    planned = F.try_make_timestamp_ntz("YEAR", "MONTH", "DAY", F.floor(clock / 100).cast("int"), clock % 100, F.lit(0))
+    key = ["YEAR", "MONTH", "DAY", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "SCHEDULED_DEPARTURE"]
+    timed = read_table(spark, sf_dir, "flights").select(
+        *key, "DEPARTURE_DELAY",
+        (F.unix_date(planned.cast("date")).cast("long") * 1440 + F.hour(planned) * 60 + F.minute(planned)).alias("planned"),
+    ).withColumn("actual", F.col("planned") + F.col("DEPARTURE_DELAY"))
+    found = O.recent_sums(timed, "ORIGIN_AIRPORT", "planned", "actual", "DEPARTURE_DELAY", minutes, "recent_departures", "recent_minutes")
+    return found.select(*key, "recent_departures", F.try_divide("recent_minutes", "recent_departures").alias("recent_delay"))
+
+
+RECENT_DELAY_FEATURES_SQL = """WITH f AS (
+  SELECT *, row_number() OVER () AS id, CASE WHEN SCHEDULED_DEPARTURE < 2400 THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00',
+         YEAR, MONTH, DAY, SCHEDULED_DEPARTURE // 100, SCHEDULED_DEPARTURE % 100) AS TIMESTAMP) END AS planned FROM flights),
+e AS (SELECT ORIGIN_AIRPORT, planned, planned + DEPARTURE_DELAY * INTERVAL 1 MINUTE AS actual, DEPARTURE_DELAY AS delay FROM f)
+SELECT f.YEAR, f.MONTH, f.DAY, f.AIRLINE, f.FLIGHT_NUMBER, f.ORIGIN_AIRPORT, f.SCHEDULED_DEPARTURE,
+       CASE WHEN f.planned IS NOT NULL THEN count(e.delay) END AS recent_departures, avg(e.delay) AS recent_delay
+FROM f LEFT JOIN e ON e.ORIGIN_AIRPORT = f.ORIGIN_AIRPORT AND e.planned < f.planned AND e.actual < f.planned
+                  AND e.actual >= f.planned - INTERVAL 120 MINUTE
+GROUP BY f.id, f.YEAR, f.MONTH, f.DAY, f.AIRLINE, f.FLIGHT_NUMBER, f.ORIGIN_AIRPORT, f.SCHEDULED_DEPARTURE, f.planned
+"""

@@ -28,6 +28,7 @@ ORDERED = [
     ("carrier_on_time_ranking", False),
     ("cancellation_reason_mix", False),
     ("hub_route_skew_report", True),
+    ("recent_delay_features", False),
 ]
 
 
@@ -81,3 +82,16 @@ def test_causes_count_only_flights_with_minutes(spark, tmp_path):
     late = lambda security, weather: dict(AIRLINE="XX", MONTH=1, SECURITY_DELAY=security, WEATHER_DELAY=weather)
     rows = P.delay_cause_breakdown(spark, _flights(spark, tmp_path, [late(0, 20), late(10, 10), late(None, None)])).collect()
     assert {r.cause: (r.flights, r.minutes, r.share) for r in rows} == {"SECURITY_DELAY": (1, 10, 0.25), "WEATHER_DELAY": (2, 30, 0.75)}
+
+
+def test_recent_departures_across_midnight_and_early_ones(spark, tmp_path):
+    """Also with repeats, delays of days, clock times that don't exist, and flights that left before their time."""
+    flight = lambda day, at, delay, origin="AAA": dict(
+        YEAR=2023, MONTH=2, DAY=day, AIRLINE="ZZ", FLIGHT_NUMBER=1, ORIGIN_AIRPORT=origin, SCHEDULED_DEPARTURE=at, DEPARTURE_DELAY=delay)
+    rows = [flight(1, at, delay) for at, delay in [(2200, 0), (2230, 100), (2359, -15), (2359, None), (2400, 5), (1275, 5)]] * 2
+    rows += [flight(2, at, delay) for at, delay in [(0, 0), (0, -30), (1, 1500), (10, -130), (159, 3), (200, 0)]]
+    rows += [flight(3, at, 0) for at in (0, 100, 101, 200)] + [flight(30, 5, 5), flight(2, 1, 0, "aaa")]
+    folder = _flights(spark, tmp_path, rows)
+    found = P.recent_delay_features(spark, folder)
+    assert_same(found, P.RECENT_DELAY_FEATURES_SQL, folder)
+    assert found.where("recent_departures is null").count() == 5 and found.where("recent_departures > 2").count() > 0
