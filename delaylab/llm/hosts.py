@@ -9,14 +9,17 @@ labelled pages is judged by its neighbours, and one with many by itself.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.session import fresh_path
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Public suffixes of two labels under which domains are registered; others have one label.
-TWO_PART_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br")
+#: Some public suffixes of more than one label, under which domains are registered. Pass the list that fits your pages.
+LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br")
 
 
 class Rule(NamedTuple):
@@ -58,42 +61,51 @@ def _weight(groups: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / alike - 1))
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, suffixes: Collection[str] = LONG_SUFFIXES) -> DataFrame:
     """A row for each ``host`` of ``pages`` with ``n`` and ``bad`` (labelled pages and the bad ones
     among them), ``bad_share`` and ``deviation``, the mean and standard deviation of the
-    posterior. ``pages`` needs ``host`` and ``bad`` (1, 0 or null where there is no label)."""
-    suffix = "|".join(x.replace(".", r"\.") for x in TWO_PART_SUFFIXES)
+    posterior, and ``usual_share``, that of all labelled pages. ``pages`` needs ``host`` and ``bad`` (1, 0 or
+    null where there is no label). ``suffixes`` lists the public suffixes of more than one label.
+
+    The counts per host are written once; all levels are estimated from them."""
+    suffix = "|".join(x.replace(".", r"\.") for x in sorted(suffixes, key=len, reverse=True)) or "(?!)"
     last = rf"((?:{suffix})|[^.]*)$"
     levels = {"suffix": F.regexp_extract("host", rf"(?:^|\.){last}", 1), "domain": F.regexp_extract("host", rf"([^.]*\.)?{last}", 0)}
     found = pages.groupBy("host").agg(F.count("bad").alias("n"), F.sum(F.coalesce(F.col("bad"), F.lit(0))).alias("bad"))
-    hosts = found.withColumns(levels)
+    path = fresh_path(pages.sparkSession, "hosts")
+    found.withColumns(levels).write.parquet(path)
+    hosts = pages.sparkSession.read.parquet(path)
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    prior = F.lit((total.bad or 0) / total.n if total.n else 0.0)
+    usual = F.lit((total.bad or 0) / total.n if total.n else 0.0)
     estimates = None
     for level, above in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         groups = hosts.groupBy(level, *([above] if above else [])).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         if above:
             groups = groups.join(estimates.select(above, F.col("bad_share").alias("prior")), above)
         else:
-            groups = groups.withColumn("prior", prior)
+            groups = groups.withColumn("prior", usual)
         weight = F.lit(_weight(groups))
         share = (F.col("bad") + weight * F.col("prior")) / (F.col("n") + weight)
         estimates = groups.withColumn("bad_share", share).withColumn(
             "deviation", F.sqrt(share * (1 - share) / (F.col("n") + weight + 1))
         )
-    return estimates.select("host", "n", "bad", "bad_share", "deviation")
+    return estimates.select("host", "n", "bad", "bad_share", "deviation", usual.alias("usual_share"))
 
 
-def judge_pages(pages: DataFrame, rules: list[Rule], most_bad: float = 0.5, sureness: float = 1.64) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: list[Rule], worse: float = 2.0, sureness: float = 1.64, suffixes: Collection[str] = LONG_SUFFIXES,
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``bad_share``.
 
     ``pages`` needs ``page_id``, ``url`` and ``bad`` (1, 0 or null). The longest rule that fits
-    decides; else a host is blocked if its share of bad pages is above ``most_bad`` even
-    ``sureness`` standard deviations below the estimate. Pages without a host are one host.
+    decides; else a host is blocked if its odds of a bad page are over ``worse`` times those of all
+    pages, even ``sureness`` standard deviations below the estimate. So the limit fits pages of which
+    few are bad as well as those of which most are. Pages without a host are one host; repeated rows are judged each.
     """
     named = with_host_and_path(pages.select("page_id", "url", F.col("bad").cast("int").alias("bad")))
-    known = host_reputation(named).select("host", "bad_share", "deviation")
-    worst = F.col("bad_share") - sureness * F.col("deviation") > most_bad
+    known = host_reputation(named, suffixes).select("host", "bad_share", "deviation", "usual_share")
+    least, usual = F.col("bad_share") - sureness * F.col("deviation"), F.col("usual_share")
+    worst = least * (1 - usual) > worse * usual * (1 - least)
     judged = named.join(known, "host").withColumn("found", _rule_of(rules))
     return judged.select(
         "page_id", "host", "path", "found.rule",

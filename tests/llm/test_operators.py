@@ -222,6 +222,13 @@ def test_documents_of_one_template_count_each(spark):
     assert {x.n_lines_removed for x in line_rules.judge_documents(docs, max_documents=12).collect()} == {0}
 
 
+def test_lines_of_a_large_host_need_a_share_of_its_documents(spark):
+    rows = [(i, "menu\n" * (i < 12) + f"own line {i}", "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    removed = lambda share: sum(x.n_lines_removed for x in line_rules.judge_documents(docs, max_documents=5, max_share=share).collect())
+    assert (removed(0.19), removed(0.2)) == (12, 0)
+
+
 def test_host_and_path(spark):
     urls = {None: ("", ""), "no host": ("", ""), "http://A.org": ("a.org", ""), "x://É.Com/p?q#r": ("É.com".replace("É", "É"), "/p"), "a://b://c/d#e": ("b:", "//c/d")}
     found = hosts.with_host_and_path(spark.createDataFrame([(x,) for x in urls], "url string")).collect()
@@ -240,6 +247,23 @@ def test_bad_hosts_are_blocked_and_rules_override(spark, nothing):
     assert hosts.judge_pages(pages.limit(0), []).count() == 0
 
 
+def test_a_host_twice_as_bad_as_usual_is_blocked(spark):
+    """Where few pages are bad at all, each host has many, and the urls look alike."""
+    rows = [(i, f"http://site{i % 20}.example.com/en/{i}.html", int(i % (3 if i % 20 == 7 else 11) == 0), "clash") for i in range(6000)]
+    pages = spark.createDataFrame(rows + rows[:50], "page_id long, url string, bad int, host string")
+    found = hosts.judge_pages(pages, [])
+    assert {x.host for x in found.where("verdict = 'block'").collect()} == {"site7.example.com"} and found.count() == 6050
+    assert hosts.judge_pages(pages, [], worse=20.0).where("verdict = 'block'").count() == 0
+
+
+def test_suffixes_part_registered_domains(spark):
+    """Pages of one domain tell about its other hosts, but not those under a public suffix."""
+    rows = [(f"h{i % 9}.{site}.shops.test", int(site == "bad")) for site in ("bad", "good", "fine") for i in range(60)] + [("new.bad.shops.test", None)]
+    pages = spark.createDataFrame(rows, "host string, bad int")
+    share = lambda suffixes: hosts.host_reputation(pages, suffixes).where("host = 'new.bad.shops.test'").first().bad_share
+    assert share(["shops.test"]) > 0.8 and share([]) < 0.5
+
+
 def test_personal_data_spans():
     # All data below are made up.
     text = "a@b.c_d@e.org 1.2.3.4.5 999.1.1.1 or 4111 1111-1111 1111 +1 (017) 555-7713 GB82 WEST 1234 5698 7654 32"
