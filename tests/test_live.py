@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from delaylab.functions import envelopes as E
 from delaylab.operators import messages as M
 from delaylab.plans import live as P
 from delaylab.plans import messages as PM
@@ -114,3 +115,9 @@ def test_replayed_flights_come_back_once(spark, small_dir, tmp_path):
 
 def test_replayed_flights_match_sql_on_odd_rows(spark, odd_dir):
     assert_same(P.replay_flights_through_log(spark, odd_dir), P.REPLAY_FLIGHTS_THROUGH_LOG_SQL, odd_dir)
+
+
+def test_conditions_on_records_do_not_read_them_again(spark, small_dir):
+    records = E.unpack_all(spark.read.parquet(f"{small_dir}/flight_messages.parquet"))
+    reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower().count("variant_get")
+    assert reads(records.where("YEAR is not null and MONTH is not null and DAY is not null")) == reads(records) > 0
