@@ -229,6 +229,13 @@ def test_lines_of_a_large_host_need_a_share_of_its_documents(spark):
     assert (removed(0.19), removed(0.2)) == (12, 0)
 
 
+def test_lines_are_common_by_their_number_of_documents(spark):
+    """The size of the host doesn't matter: here the menu is in 51 of 60,000 documents."""
+    text = F.concat(F.when(F.col("id") < 51, "menu\n").otherwise(""), F.lit("own line "), F.col("id").cast("string"))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("a").alias("source"))
+    assert line_rules.judge_documents(docs).agg(F.sum("n_lines_removed")).first()[0] == 51
+
+
 def test_host_and_path(spark):
     urls = {None: ("", ""), "no host": ("", ""), "http://A.org": ("a.org", ""), "x://É.Com/p?q#r": ("É.com".replace("É", "É"), "/p"), "a://b://c/d#e": ("b:", "//c/d")}
     found = hosts.with_host_and_path(spark.createDataFrame([(x,) for x in urls], "url string")).collect()
