@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
 from delaylab.operators import features as FE
 from delaylab.operators import metrics as ME
 from delaylab.operators import models as M
 from delaylab.plans import training as P
-from delaylab.schema import MODEL_CATEGORICAL
+from delaylab.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 from delaylab.session import fresh_path
 from tests.oracle import assert_same
 
@@ -145,6 +146,18 @@ def test_leaf_rules_count_the_models_own_leaves(spark, sf_dir):
     assert {r.leaf: r.row_count for r in rules if r.row_count} == own
 
 
+def test_saved_trees_say_the_same_on_plain_columns(spark, small_dir):
+    model_dir = P.fit_decision_tree(spark, small_dir).model_dir
+    enc = P.encode(P.labelled_split(spark, small_dir))
+    layout = {slot: (column, value) for slot, column, value in FE.encoder_slots(enc.encoder, MODEL_CATEGORICAL, MODEL_NUMERIC)}
+    for label in P.BINARY_LABELS:
+        path = f"{model_dir}/decision_tree_{label}"
+        scored = M.class_one(DecisionTreeClassificationModel.load(path), enc.test)
+        rows = scored.select("probability", M.tree_probability(M.tree_nodes(spark, path), layout).alias("plain")).collect()
+        assert len({r.plain for r in rows}) > 1 and all(r.plain == r.probability for r in rows)
+    enc.release()
+
+
 def test_importances_sum_to_one(spark, sf_dir):
     rows = P.feature_importance(spark, sf_dir).collect()
     for model in ("decision_tree", "boosted_trees"):
