@@ -118,6 +118,12 @@ def test_published_keyed_messages_decode_to_every_row(spark, sf_dir):
     assert back.where(F.col("envelope_key") != F.col("DAY_OF_WEEK").cast("string")).count() == 0
 
 
+def test_keyed_messages_are_packed_in_batch_order(spark, small_dir):
+    packed = M.pack_keyed(P.assign_message_batches(spark, small_dir, size=5))
+    batches = [r.batch for r in packed.select("batch").collect()]
+    assert len(batches) > 20 and batches == sorted(batches)
+
+
 def test_a_published_log_is_read_back_as_a_stream(spark, small_dir, tmp_path):
     flights = spark.read.parquet(f"{small_dir}/flights.parquet")
     published = P.publish_flight_messages(spark, small_dir, str(tmp_path / "log"))
